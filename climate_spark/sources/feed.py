@@ -57,16 +57,19 @@ def valid_rows(feed: DataFrame) -> DataFrame:
 
 
 def clean_readings(feed: DataFrame) -> DataFrame:
-    """One row per valid message with the earliest ``received_at`` of its copies."""
+    """One row per valid message with the earliest ``received_at`` of its copies.
+
+    A value missing from one copy is taken from another copy of the message.
+    """
     valid = feed.where(is_valid())
     return valid.groupBy("msg_id").agg(
-        F.any_value("room_id").alias("room_id"),
-        F.any_value("device").alias("device"),
-        F.any_value("ts").alias("ts"),
+        F.any_value("room_id", True).alias("room_id"),
+        F.any_value("device", True).alias("device"),
+        F.any_value("ts", True).alias("ts"),
         F.min("received_at").alias("received_at"),
-        F.any_value("temp").alias("temp"),
-        F.any_value("rh").alias("rh"),
-        *[F.any_value(_nan_to_null(c)).alias(c) for c in OPTIONAL],
+        F.any_value("temp", True).alias("temp"),
+        F.any_value("rh", True).alias("rh"),
+        *[F.any_value(_nan_to_null(c), True).alias(c) for c in OPTIONAL],
     ).select(*CLEAN_COLUMNS)
 
 
