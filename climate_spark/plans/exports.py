@@ -99,3 +99,13 @@ def csv_hour_of_day_pattern(spark, tables_dir):
 
 def csv_comfort_overall(spark, tables_dir):
     return comfort.comfort_overall(csv_readings(spark, tables_dir))
+
+
+def incremental_csv_ingest(spark, tables_dir):
+    """Apply every export version not yet applied to the CSV readings table kept for ``tables_dir``."""
+    from climate_spark.session import checkpoint_dir
+    from climate_spark.streaming.exports import incremental_ingest
+
+    slug = "".join(ch if ch.isalnum() else "_" for ch in tables_dir.strip("/"))[-80:]
+    rooms, files, lines = _tables(spark, tables_dir)
+    return incremental_ingest(spark, rooms, files, lines, f"{checkpoint_dir(spark)}/csv_readings_table/{slug}")

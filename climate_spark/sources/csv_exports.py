@@ -88,7 +88,9 @@ def current_files(rooms: DataFrame, room_files: DataFrame, csv_lines: DataFrame)
     names = F.coalesce("names", F.array().cast("array<string>"))
     positions = [F.array_position(names, h).cast("int").alias(f"_pos_{c}") for h, c in REQUIRED_HEADERS.items()]
     missing = F.filter(_required(), lambda r: ~F.array_contains(names, r))
-    return checked.select("room_id", "room_name", "csv_path", "file_id", *positions, missing.alias("missing")).withColumn(
+    return checked.select(
+        "room_id", "room_name", "csv_path", "file_id", "exported_at", *positions, missing.alias("missing")
+    ).withColumn(
         "ok", F.size("missing") == 0
     )
 
