@@ -53,9 +53,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-        d = tempfile.mkdtemp(prefix="climate-spark-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="climate-spark-"))
+        d = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d.rstrip("/") + "/rdd")
     return d.rstrip("/")
 
