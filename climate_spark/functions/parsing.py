@@ -23,22 +23,30 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters trimmed from both ends of a field.
+WHITESPACE = " \t\r\n\f\v"
+
+
 def strip_ws(c) -> Column:
-    """Trim all leading and trailing whitespace, not only spaces."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Trim leading and trailing whitespace, not only spaces."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_dayfirst(c) -> Column:
-    """``d/M/yyyy H:mm[:ss]`` to timestamp_ntz; anything else, or an impossible date, is null."""
+    """``d/M/yyyy H:mm[:ss]`` to timestamp_ntz; anything else, or an impossible date, is null.
+
+    One pattern match validates the shape; the parts then come from a plain
+    split, so each field is scanned by a regular expression only once.
+    """
     s = strip_ws(c)
-    ok = s.rlike(DAYFIRST_PATTERN)
+    parts = F.split(s, "[/ :]")
 
     def part(i):
-        return F.regexp_extract(s, DAYFIRST_PATTERN, i).try_cast("int")
+        return F.element_at(parts, i).try_cast("int")
 
-    sec = F.when(F.regexp_extract(s, DAYFIRST_PATTERN, 6) == "", F.lit(0)).otherwise(part(6))
+    sec = F.coalesce(F.try_element_at(parts, F.lit(6)).try_cast("int"), F.lit(0))
     ts = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), sec)
-    return F.when(ok & (part(4) < 24) & (part(5) < 60) & (sec < 60), ts)
+    return F.when(s.rlike(DAYFIRST_PATTERN) & (part(4) < 24) & (part(5) < 60) & (sec < 60), ts)
 
 
 def parse_number(c) -> Column:
@@ -67,5 +75,10 @@ def unquote(c) -> Column:
 
 
 def split_csv_line(c) -> Column:
-    """Split a data line into fields, honouring double-quote quoting."""
-    return F.transform(F.split(_col(c), CSV_SPLIT_PATTERN, -1), unquote)
+    """Split a data line into fields, honouring double-quote quoting.
+
+    Lines without a quote, nearly all of them, take a plain split on commas.
+    """
+    line = _col(c)
+    quoted = F.transform(F.split(line, CSV_SPLIT_PATTERN, -1), unquote)
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))

@@ -4,13 +4,15 @@ A plain ``row_number`` over ``(room)`` or ``(room, day)`` sends every row of
 the group to one task.  A room that holds a large share of all readings would
 then be one task's work.  Here the group is split by clock hour:
 
-1. count rows per group and hour (a hash aggregation, combined map-side);
+1. count rows per group and hour;
 2. a running sum over those counts gives each hour's offset; a group has at
    most one count row per hour of the time span, so this window is small;
 3. rows are numbered inside their hour and the offset is added.
 
-Steps 2 and 3 meet in an equi-join on ``(group, hour)``, and the numbering
-window reuses that join's partitioning, so the readings shuffle once.
+The rows are hash-partitioned once on ``(group, hour)``; the counts, the
+equi-join with the offsets and the numbering window all reuse that
+partitioning, so the readings shuffle once and whatever produced them runs
+once.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def ordered_position(
 ) -> DataFrame:
     """Add ``name``: zero-based position within ``group`` ordered by ``ts`` then ``seq``."""
     group = list(group)
-    x = df.withColumn("_bucket", hour_start(ts))
+    x = df.withColumn("_bucket", hour_start(ts)).repartition(*group, "_bucket")
     counts = x.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
