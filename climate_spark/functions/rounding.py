@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 # at most three, so six keeps every input exactly.
 INPUT_SCALE = 6
 
-_SUM_TYPE = f"decimal(38,{INPUT_SCALE})"
 _INT_TYPE = "decimal(38,0)"
 
 
@@ -55,17 +54,35 @@ def div_half_even(num, den) -> Column:
     return F.when(n < 0, -res).otherwise(res)
 
 
+# Scaled values are summed as two longs: the low SPLIT_BITS bits and the rest.
+# Each partial sum then stays far from overflow (the low part only after about
+# 8.8e12 values in one group), while long sums run at the speed of ``avg``;
+# a decimal sum would be exact too but several times slower.
+SPLIT_BITS = 20
+
+
+def scaled(c) -> Column:
+    """The value times 10**INPUT_SCALE as an exact long."""
+    return F.rint(_col(c) * F.lit(float(10**INPUT_SCALE))).cast("long")
+
+
+def exact_sum(c) -> Column:
+    """Aggregate: exact sum of the scaled values, as decimal(38,0)."""
+    u = scaled(c)
+    hi = F.sum(F.shiftright(u, SPLIT_BITS)).cast(_INT_TYPE)
+    lo = F.sum(u.bitwiseAND(F.lit((1 << SPLIT_BITS) - 1))).cast(_INT_TYPE)
+    return hi * F.lit(1 << SPLIT_BITS) + lo
+
+
 def exact_mean(c, digits: int) -> Column:
     """Aggregate: exact decimal mean of the non-null values, half to even.
 
-    Returns null for a group with no non-null value.  The sum is a decimal with
-    38 digits, so it cannot overflow for any realistic group size.
+    Returns null for a group with no non-null value.
     """
     x = _col(c)
-    total = F.sum(x.cast(_SUM_TYPE)) * F.lit(10**INPUT_SCALE)
     n = F.count(x)
     den = n * F.lit(10 ** (INPUT_SCALE - digits))
-    q = div_half_even(total, den)
+    q = div_half_even(exact_sum(x), den)
     return F.when(n > 0, q.cast("double") / F.lit(float(10**digits)))
 
 

@@ -71,3 +71,18 @@ def test_bucket_keys(spark, grain, key, label):
     start = cal.bucket_start(F.col("d"), grain)
     r = df.select(cal.bucket_key(start, grain).alias("k"), cal.bucket_label(start, grain).alias("l")).first()
     assert (r.k, r.l) == (key, label)
+
+
+def test_exact_sum_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import Decimal
+
+    from climate_spark.functions.rounding import exact_sum
+
+    rnd = random.Random(3)
+    vals = [round(rnd.uniform(-5000, 5000), rnd.choice([0, 1, 2, 3])) for _ in range(2000)] + [-0.0, 1e-6, -1e-6]
+    df = spark.createDataFrame([(i % 5, v) for i, v in enumerate(vals)], "g int, v double")
+    got = {r.g: r.s for r in df.groupBy("g").agg(exact_sum("v").alias("s")).collect()}
+    for g in range(5):
+        want = sum(Decimal(repr(v)) for i, v in enumerate(vals) if i % 5 == g) * 10**6
+        assert got[g] == want
