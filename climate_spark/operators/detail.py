@@ -40,6 +40,22 @@ def daily_detail(readings: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:
     )
 
 
+def round_measures(readings: DataFrame, digits=None) -> DataFrame:
+    """Round each measure half to even to its curve digits (or ``digits``), nulls kept."""
+    digits = digits or DETAIL_DIGITS
+    return readings.select(
+        *[round_half_even(c, digits[c]).alias(c) if c in digits else F.col(c) for c in readings.columns]
+    )
+
+
+def day_slice(detail: DataFrame, day, room_id=None) -> DataFrame:
+    """One day's curve, for one room or all; a day without readings gives no rows."""
+    cond = F.col("day") == F.lit(day).cast("date")
+    if room_id is not None:
+        cond = cond & (F.col("room_id") == F.lit(room_id))
+    return detail.where(cond)
+
+
 def minute_detail(readings: DataFrame) -> DataFrame:
     """Every reading of each day in time order, rounded as the sampled curve."""
     return daily_detail(readings, step=1)
