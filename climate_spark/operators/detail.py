@@ -71,6 +71,23 @@ def latest_day(detail: DataFrame) -> DataFrame:
     return detail.join(last, ["room_id", "day"], "left_semi").select(*DETAIL_COLUMNS)
 
 
+def on_days(df: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of ``df`` (with ``room_id``, ``ts``) whose room and date appear in ``days`` (``room_id``, ``day``).
+
+    Sampling restarts every day, so a day's curve depends only on that day's
+    rows: restricting first lets the numbering run on the chosen days alone.
+    """
+    keys = days.select("room_id", "day").distinct()
+    return df.withColumn("_day", cal.day_of("ts")).join(
+        keys.withColumnRenamed("day", "_day"), ["room_id", "_day"], "left_semi"
+    ).drop("_day")
+
+
+def last_days(df: DataFrame) -> DataFrame:
+    """Each room's last date with rows (a per-room ``max``, combined map-side)."""
+    return df.groupBy("room_id").agg(F.max("ts").cast("date").alias("day"))
+
+
 def day_catalog(readings: DataFrame) -> DataFrame:
     """Per room: the distinct days with readings, first and last day, outer week bounds."""
     days = readings.select("room_id", cal.day_of("ts").alias("day")).distinct()

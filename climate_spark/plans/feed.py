@@ -116,7 +116,10 @@ def minute_detail(spark, tables_dir):
 
 
 def latest_day(spark, tables_dir):
-    return detail.latest_day(daily_detail(spark, tables_dir))
+    """Only each room's last day is numbered: its rows are selected before sampling."""
+    raw = feed_table(spark, tables_dir)
+    last = detail.last_days(feed.valid_rows(raw))
+    return detail.daily_detail(feed.readings(detail.on_days(raw.where(feed.is_valid()), last)))
 
 
 def comfort_by_day(spark, tables_dir):
