@@ -64,15 +64,29 @@ def feed_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trig
 
 
 def clean_batch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
-    """One micro-batch of the clean job: quarantine invalid rows, append new messages."""
+    """One micro-batch of the clean job: quarantine invalid rows, append new messages.
+
+    The readings table is partitioned by the date of ``ts`` and by batch.
+    Copies of a message share ``ts``, so earlier copies can only sit in the
+    partitions of the batch's own dates: the check against messages already
+    written reads those dates alone (a partition filter on ``day``).
+    """
     spark = batch.sparkSession
     batch = batch.persist()
     _epoch_write(feed.quarantined_rows(batch), f"{table_dir}/quarantine", epoch_id)
-    fresh = feed.clean_readings(batch)
+    fresh = feed.clean_readings(batch).withColumn("day", cal.day_of("ts"))
     seen = _before(_read_or_none(spark, f"{table_dir}/readings"), epoch_id)
     if seen is not None:
-        fresh = fresh.join(seen.select("msg_id"), "msg_id", "left_anti")
-    _epoch_write(fresh, f"{table_dir}/readings", epoch_id)
+        days = [r[0] for r in fresh.select("day").distinct().collect()]
+        seen = seen.where(F.col("day").isin(days)).select("day", "msg_id")
+        fresh = fresh.join(seen, ["day", "msg_id"], "left_anti")
+    (
+        fresh.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "epoch")
+        .parquet(f"{table_dir}/readings")
+    )
     batch.unpersist()
 
 
