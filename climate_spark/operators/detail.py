@@ -23,12 +23,15 @@ DETAIL_DIGITS = {"temp": 1, "rh": 0, "dpt": 1, "vpd": 2, "abs_hum": 2}
 DEFAULT_STEP = 5
 
 
-def daily_detail(readings: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:
-    """Rows 0, step, 2*step... of each room-day in time order, with ``HH:mm`` and rounded measures."""
+def daily_detail(readings: DataFrame, step: int = DEFAULT_STEP, split: str = "hour") -> DataFrame:
+    """Rows 0, step, 2*step... of each room-day in time order, with ``HH:mm`` and rounded measures.
+
+    ``split`` is the slice width of the numbering (see ``positions``).
+    """
     if step < 1:
         raise ValueError("step must be at least 1")
     x = readings.withColumn("day", cal.day_of("ts"))
-    numbered = ordered_position(x, ["room_id", "day"])
+    numbered = ordered_position(x, ["room_id", "day"], split=split)
     if step > 1:
         numbered = numbered.where(F.col("pos") % step == 0)
     return numbered.select(

@@ -23,12 +23,29 @@ from pyspark.sql import functions as F
 from climate_spark.functions.calendar import hour_start
 
 
+# Widths of the time slices a group is split into before numbering.
+SPLITS = ("hour", "minute")
+
+
+def _slice_start(ts: str, split: str):
+    if split == "hour":
+        return hour_start(ts)
+    if split == "minute":
+        t = F.col(ts)
+        return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.lit(0))
+    raise ValueError(f"unknown split {split!r}; expected one of {SPLITS}")
+
+
 def ordered_position(
-    df: DataFrame, group, ts: str = "ts", seq: str = "seq", name: str = "pos"
+    df: DataFrame, group, ts: str = "ts", seq: str = "seq", name: str = "pos", split: str = "hour"
 ) -> DataFrame:
-    """Add ``name``: zero-based position within ``group`` ordered by ``ts`` then ``seq``."""
+    """Add ``name``: zero-based position within ``group`` ordered by ``ts`` then ``seq``.
+
+    ``split`` sets the slice width: ``hour`` bounds each task by one room-hour;
+    ``minute`` suits rooms with very many devices, at the cost of more slices.
+    """
     group = list(group)
-    x = df.withColumn("_bucket", hour_start(ts)).repartition(*group, "_bucket")
+    x = df.withColumn("_bucket", _slice_start(ts, split)).repartition(*group, "_bucket")
     counts = x.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -24,10 +24,11 @@ def test_positions_match_row_number(spark):
             ts = base + dt.timedelta(minutes=rnd.randrange(0, 3 * 24 * 60))
             rows.append((room, seq, ts))
     df = spark.createDataFrame(rows, "room_id string, seq long, ts timestamp_ntz").withColumn("day", F.to_date("ts"))
-    got = ordered_position(df, ["room_id", "day"]).select("seq", "pos")
     w = Window.partitionBy("room_id", "day").orderBy("ts", "seq")
     want = df.select("seq", (F.row_number().over(w) - 1).cast("long").alias("pos"))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    for split in ("hour", "minute"):
+        got = ordered_position(df, ["room_id", "day"], split=split).select("seq", "pos")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     whole = ordered_position(df, ["room_id"]).groupBy("room_id").agg(F.max("pos"), F.count("*")).collect()
     assert all(r[1] == r[2] - 1 for r in whole)
 
