@@ -179,3 +179,43 @@ FROM req LEFT JOIN hd USING (room_id, day) LEFT JOIN cd USING (room_id, day)
 """
 
 APPROX_TEMP_QUANTILES_SQL = None  # approximate by design: checked by rank bounds in the tests
+
+HOURLY_SERIES_ARRAYS_SQL = _H + """
+SELECT room_id, list(strftime(hour_ts, '%Y-%m-%dT%H:%M') ORDER BY hour_ts) AS t,
+       list(temp ORDER BY hour_ts) AS temp, list(temp_min ORDER BY hour_ts) AS temp_min,
+       list(temp_max ORDER BY hour_ts) AS temp_max, list(rh ORDER BY hour_ts) AS rh,
+       list(dpt ORDER BY hour_ts) AS dpt, list(vpd ORDER BY hour_ts) AS vpd, list(abs_hum ORDER BY hour_ts) AS abs
+FROM h GROUP BY room_id
+"""
+
+_HOUR_LABELS = "[lpad(CAST(x AS VARCHAR), 2, '0') || ':00' FOR x IN range(24)]"
+
+PATTERN_SECTION_SQL = _W + f", p AS ({pattern('r')}) " + f"""
+SELECT room_id, {_HOUR_LABELS} AS hours, list(temp ORDER BY hour) AS temp, list(rh ORDER BY hour) AS rh
+FROM p GROUP BY room_id
+"""
+
+HEATMAP_DAY_MATRIX_SQL = _W + f", hd AS ({heat_day('r')}), " + f"""
+rows_ AS (SELECT room_id, day, list(temp ORDER BY hour) AS z_row FROM hd GROUP BY room_id, day)
+SELECT room_id, list(strftime(day, '%Y-%m-%d') ORDER BY day) AS days, {_HOUR_LABELS} AS hours,
+       list(z_row ORDER BY day) AS z
+FROM rows_ GROUP BY room_id
+"""
+
+HEATMAP_MONTH_MATRIX_SQL = _W + f", hm AS ({heat_month('r')}), " + f"""
+rows_ AS (SELECT room_id, month, any_value(month_name) AS month_name, list(temp ORDER BY hour) AS z_row
+          FROM hm GROUP BY room_id, month)
+SELECT room_id, list(month_name ORDER BY month) AS months, {_HOUR_LABELS} AS hours, list(z_row ORDER BY month) AS z
+FROM rows_ GROUP BY room_id
+"""
+
+DAILY_DETAIL_MAP_SQL = _D + """
+, per_day AS (
+  SELECT room_id, strftime(day, '%Y-%m-%d') AS k,
+         {'hm': list(hm ORDER BY pos), 'temp': list(temp ORDER BY pos), 'rh': list(rh ORDER BY pos),
+          'dpt': list(dpt ORDER BY pos), 'vpd': list(vpd ORDER BY pos), 'abs': list(abs_hum ORDER BY pos)} AS v
+  FROM d GROUP BY room_id, day
+)
+SELECT room_id, map_from_entries(list({'k': k, 'v': v})) AS detail FROM per_day GROUP BY room_id
+"""
+
