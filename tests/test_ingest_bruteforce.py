@@ -41,7 +41,7 @@ def _number(text):
     return v if math.isfinite(v) else None
 
 
-def brute_force(rooms, files, lines):
+def brute_force(rooms, files, lines, rejects=None, counts=None):
     latest = {}
     for f in files:
         k = (f["exported_at"], f["file_id"])
@@ -65,6 +65,8 @@ def brute_force(rooms, files, lines):
         if any(h not in names for h in REQUIRED_HEADERS):
             continue
         pos = {c: names.index(h) for h, c in REQUIRED_HEADERS.items()}
+        if counts is not None:
+            counts.setdefault(r["room_id"], (fid, 0, 0))
         for no, text in body.items():
             if no == 1:
                 continue
@@ -77,7 +79,13 @@ def brute_force(rooms, files, lines):
                 return fields[pos[c]] if pos[c] < len(fields) else None
 
             ts, temp, rh = _date(f("ts")), _number(f("temp")), _number(f("rh"))
-            if ts is None or temp is None or rh is None:
+            ok = ts is not None and temp is not None and rh is not None
+            if counts is not None:
+                read, kept = counts.get(r["room_id"], (fid, 0, 0))[1:]
+                counts[r["room_id"]] = (fid, read + 1, kept + ok)
+            if not ok:
+                if rejects is not None:
+                    rejects.add((r["room_id"], fid, no, body[no], ts is None, temp is None, rh is None))
                 continue
             out.add((r["room_id"], fid, no, ts, temp, rh, _number(f("dpt")), _number(f("vpd")), _number(f("abs_hum"))))
     return out
@@ -93,3 +101,17 @@ def test_ingest_matches_plain_python(spark, data_dir, scale):
     want = brute_force(rows("rooms"), rows("room_files"), rows("csv_lines"))
     got = {tuple(r) for r in exports.ingested(spark, d).collect()}
     assert got == want
+
+
+def test_rejects_match_plain_python(spark, data_dir):
+    d = os.path.join(data_dir, "odd")
+
+    def rows(name):
+        return [r.asDict() for r in spark.read.parquet(f"{d}/{name}.parquet").collect()]
+
+    rejects, counts = set(), {}
+    brute_force(rows("rooms"), rows("room_files"), rows("csv_lines"), rejects, counts)
+    got = {tuple(r) for r in exports.reject_lines(spark, d).collect()}
+    assert got == rejects
+    got_counts = {r.room_id: (r.file_id, r.read, r.kept) for r in exports.ingest_reject_counts(spark, d).collect()}
+    assert got_counts == counts
