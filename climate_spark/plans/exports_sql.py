@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from climate_spark.plans.sql_text import comfort, detail, heat_day, heat_month, hourly, monthly, pattern, summary, weekly
+
 # Required CSV headers in reporting order, as a DuckDB list.
 _REQUIRED = "['Date', 'Temperature_Celsius(℃)', 'Relative_Humidity(%)', 'DPT(℃)', 'VPD(kPa)', 'Abs Humidity(g/m³)']"
 
@@ -33,3 +35,88 @@ SELECT file_id, path,
        len(list_filter({_REQUIRED}, lambda x: NOT list_contains(names, x))) = 0 AS ok
 FROM j
 """
+
+
+def _field(i: str) -> str:
+    return f"fields[{i}]"
+
+
+def _num(x: str) -> str:
+    s = f"trim({x}, ' \t\r\n\f\v')"
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"AND isfinite(CAST({s} AS DOUBLE)) THEN CAST({s} AS DOUBLE) END)"
+    )
+
+
+def _ts(x: str) -> str:
+    s = f"trim({x}, ' \t\r\n\f\v')"
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?') "
+        f"THEN try_strptime({s}, ['%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S']) END)"
+    )
+
+
+# Each registered room's current export, its header check, and every non-empty
+# data line parsed by position; double-quoted fields are read with a pattern.
+CSV_PARSED = f"""
+v AS (SELECT path, arg_max(file_id, (exported_at, file_id)) AS file_id FROM room_files GROUP BY path),
+cur AS (SELECT r.room_id, v.file_id FROM rooms r JOIN v ON v.path = r.csv_path),
+hdr AS (
+  SELECT file_id, string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', ''), ',') AS names
+  FROM csv_lines WHERE line_no = 1
+),
+good AS (
+  SELECT cur.room_id, cur.file_id,
+         list_position(names, 'Date') AS p_ts, list_position(names, 'Temperature_Celsius(℃)') AS p_temp,
+         list_position(names, 'Relative_Humidity(%)') AS p_rh, list_position(names, 'DPT(℃)') AS p_dpt,
+         list_position(names, 'VPD(kPa)') AS p_vpd, list_position(names, 'Abs Humidity(g/m³)') AS p_abs
+  FROM cur JOIN hdr USING (file_id)
+  WHERE len(list_filter({_REQUIRED}, lambda x: NOT list_contains(names, x))) = 0
+),
+body AS (
+  SELECT g.*, l.line_no, l.line, regexp_replace(l.line, '\\r$', '') AS t
+  FROM csv_lines l JOIN good g USING (file_id) WHERE l.line_no > 1
+),
+split_ AS (
+  SELECT *, CASE WHEN contains(t, '"') THEN
+      [CASE WHEN x[1] = '"' AND x[-1] = '"' AND len(x) >= 2 THEN replace(x[2:-2], '""', '"') ELSE x END
+       FOR x IN regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1)]
+    ELSE string_split(t, ',') END AS fields
+  FROM body WHERE t <> ''
+),
+parsed AS (
+  SELECT room_id, file_id, line_no, line,
+         {_ts(_field('p_ts'))} AS ts, {_num(_field('p_temp'))} AS temp, {_num(_field('p_rh'))} AS rh,
+         {_num(_field('p_dpt'))} AS dpt, {_num(_field('p_vpd'))} AS vpd, {_num(_field('p_abs'))} AS abs_hum
+  FROM split_
+),
+kept AS (SELECT * FROM parsed WHERE ts IS NOT NULL AND temp IS NOT NULL AND rh IS NOT NULL),
+c AS (SELECT room_id, line_no AS seq, ts, temp, rh, dpt, vpd, abs_hum FROM kept)
+"""
+
+_C = "WITH " + CSV_PARSED
+
+INGEST_ROOM_CSV_SQL = _C + "SELECT room_id, file_id, line_no, ts, temp, rh, dpt, vpd, abs_hum FROM kept"
+
+REJECT_LINES_SQL = _C + """
+SELECT room_id, file_id, line_no, line, ts IS NULL AS bad_ts, temp IS NULL AS bad_temp, rh IS NULL AS bad_rh
+FROM parsed WHERE ts IS NULL OR temp IS NULL OR rh IS NULL
+"""
+
+INGEST_REJECT_COUNTS_SQL = _C + """
+SELECT g.room_id, g.file_id, count(p.line_no) AS read,
+       count_if(p.ts IS NOT NULL AND p.temp IS NOT NULL AND p.rh IS NOT NULL) AS kept,
+       count(p.line_no) - count_if(p.ts IS NOT NULL AND p.temp IS NOT NULL AND p.rh IS NOT NULL) AS dropped
+FROM good g LEFT JOIN parsed p USING (room_id, file_id) GROUP BY g.room_id, g.file_id
+"""
+
+CSV_ROOM_SUMMARY_SQL = _C + summary("c")
+CSV_WEEKLY_EXTREMES_SQL = _C + weekly("c")
+CSV_MONTHLY_EXTREMES_SQL = _C + monthly("c")
+CSV_HOURLY_ROLLUP_SQL = _C + hourly("c")
+CSV_DAILY_DETAIL_SQL = _C + detail("c", 5)
+CSV_HEATMAP_DAY_HOUR_SQL = _C + heat_day("c")
+CSV_HEATMAP_MONTH_HOUR_SQL = _C + heat_month("c")
+CSV_HOUR_OF_DAY_PATTERN_SQL = _C + pattern("c")
+CSV_COMFORT_OVERALL_SQL = _C + comfort("c")
