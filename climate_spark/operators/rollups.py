@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climate_spark.functions import calendar as cal
-from climate_spark.functions.rounding import exact_mean, round_half_even
+from climate_spark.functions.rounding import INPUT_SCALE, div_half_even, exact_mean, exact_sum, round_half_even
 
 HOURLY_COLUMNS = ("room_id", "hour_ts", "temp", "temp_min", "temp_max", "rh", "dpt", "vpd", "abs_hum")
 
@@ -74,23 +74,36 @@ def select_series(hourly: DataFrame, measures=None) -> DataFrame:
 def compare_rooms(hourly: DataFrame, measures=COMPARE_MEASURES, grains=cal.GRAINS) -> DataFrame:
     """Per measure, grain, room and calendar bucket: the unweighted mean of the rounded hourly means.
 
-    Each hour counts once whatever its number of readings.  The hourly rows are
-    fanned out to every (measure, grain) pair and aggregated in one pass.
+    Each hour counts once whatever its number of readings.  Hours are first
+    summed exactly per room and day (sums and counts add up across buckets),
+    and only those day partials are fanned out to the (measure, grain) pairs,
+    so the hourly rows are shuffled once.
     """
-    day = cal.day_of("hour_ts")
-    buckets = F.array(*[F.struct(F.lit(g).alias("grain"), cal.bucket_start(day, g).alias("start")) for g in grains])
-    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    day = cal.day_of("hour_ts").alias("day")
+    parts = hourly.groupBy("room_id", day).agg(
+        *[exact_sum(m).alias(f"{m}_sum") for m in measures],
+        *[F.count(m).alias(f"{m}_n") for m in measures],
+    )
+    values = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"{m}_sum").alias("s"), F.col(f"{m}_n").alias("n"))
+        for m in measures
+    ])
+    buckets = F.array(*[F.struct(F.lit(g).alias("grain"), cal.bucket_start("day", g).alias("start")) for g in grains])
     long = (
-        hourly.select("room_id", F.inline(values), buckets.alias("_b"))
-        .where(F.col("value").isNotNull())
-        .select("room_id", "measure", "value", F.inline("_b"))
+        parts.select("room_id", F.inline(values), buckets.alias("_b"))
+        .where(F.col("n") > 0)
+        .select("room_id", "measure", "s", "n", F.inline("_b"))
     )
-    agg = long.groupBy("measure", "grain", "room_id", "start").agg(
-        exact_mean("value", 2).alias("value"), F.count(F.lit(1)).alias("hours")
+    agg = long.groupBy("measure", "grain", "room_id", "start").agg(F.sum("s").alias("s"), F.sum("n").alias("hours"))
+    digits = 2
+    mean = div_half_even(F.col("s"), F.col("hours") * F.lit(10 ** (INPUT_SCALE - digits))).cast("double") / F.lit(
+        float(10**digits)
     )
     key = F.lit(None).cast("string")
     label = F.lit(None).cast("string")
     for g in grains:
         key = F.when(F.col("grain") == g, cal.bucket_key("start", g)).otherwise(key)
         label = F.when(F.col("grain") == g, cal.bucket_label("start", g)).otherwise(label)
-    return agg.select("measure", "grain", "room_id", key.alias("bucket_key"), label.alias("label"), "value", "hours")
+    return agg.select(
+        "measure", "grain", "room_id", key.alias("bucket_key"), label.alias("label"), mean.alias("value"), "hours"
+    )
