@@ -37,9 +37,10 @@ def section_tables(readings: DataFrame) -> dict[str, DataFrame]:
     months = _period_array(extremes.monthly_extremes(readings), "month_start")
     hourly = sections.hourly_series_arrays(rollups.hourly_rollup(readings))
     day_curves = sections.daily_detail_map(detail.daily_detail(readings))
-    heat = sections.heatmap_day_matrix(profiles.heatmap_day_hour(readings))
-    heat_month = sections.heatmap_month_matrix(profiles.heatmap_month_hour(readings))
-    pattern = sections.pattern_section(profiles.hour_of_day_pattern(readings))
+    cells = profiles.hour_cells(readings)
+    heat = sections.heatmap_day_matrix(profiles.heatmap_day_hour(readings, cells))
+    heat_month = sections.heatmap_month_matrix(profiles.heatmap_month_hour(readings, cells))
+    pattern = sections.pattern_section(profiles.hour_of_day_pattern(readings, cells))
     band = comfort.comfort_overall(readings)
 
     def packed(df: DataFrame, name: str, cols=None) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from climate_spark.functions import calendar as cal
-from climate_spark.functions.rounding import INPUT_SCALE, div_half_even
+from climate_spark.functions.rounding import INPUT_SCALE, div_half_even, exact_sum
 from climate_spark.operators import extremes
 from climate_spark.sources import feed
 
@@ -148,11 +148,8 @@ def start_weekly_extremes(spark, clean_dir: str, out_path: str, checkpoint: str,
 
 
 def _hour_partials(rows: DataFrame) -> DataFrame:
-    scale = F.lit(10**INPUT_SCALE)
     return rows.groupBy("room_id", "hour_ts").agg(
-        F.sum((F.col("temp").cast(f"decimal(38,{INPUT_SCALE})") * scale).cast("decimal(38,0)")).alias("temp_sum"),
-        F.sum((F.col("rh").cast(f"decimal(38,{INPUT_SCALE})") * scale).cast("decimal(38,0)")).alias("rh_sum"),
-        F.count(F.lit(1)).alias("n"),
+        exact_sum("temp").alias("temp_sum"), exact_sum("rh").alias("rh_sum"), F.count(F.lit(1)).alias("n")
     )
 
 
