@@ -74,19 +74,21 @@ def clean_batch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     _epoch_write(feed.quarantined_rows(batch), f"{table_dir}/quarantine", epoch_id)
-    fresh = feed.clean_readings(batch).withColumn("day", cal.day_of("ts"))
+    fresh = feed.clean_readings(batch).withColumn("day", cal.day_of("ts")).persist()
     seen = _before(_read_or_none(spark, f"{table_dir}/readings"), epoch_id)
+    fresh_new = fresh
     if seen is not None:
         days = [r[0] for r in fresh.select("day").distinct().collect()]
         seen = seen.where(F.col("day").isin(days)).select("day", "msg_id")
-        fresh = fresh.join(seen, ["day", "msg_id"], "left_anti")
+        fresh_new = fresh.join(seen, ["day", "msg_id"], "left_anti")
     (
-        fresh.withColumn("epoch", F.lit(epoch_id).cast("long"))
+        fresh_new.withColumn("epoch", F.lit(epoch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "epoch")
         .parquet(f"{table_dir}/readings")
     )
+    fresh.unpersist()
     batch.unpersist()
 
 
