@@ -1,9 +1,9 @@
 """Keeping the CSV readings table current as new export versions arrive.
 
-The table is a Parquet dataset partitioned by ``room_id``.  A run finds, per
-registered room, the newest export version not yet applied, parses its lines
-and overwrites that room's partition (dynamic partition overwrite), so other
-rooms are not rewritten.  A ledger records which versions are applied; it is
+The table is a Parquet dataset partitioned by ``room_id`` (or by a hash bucket
+of it, for very many rooms).  A run finds, per registered room, the newest
+export version not yet applied, parses its lines and overwrites that room's
+partition (dynamic partition overwrite), so other rooms are not rewritten.  A ledger records which versions are applied; it is
 written after the rows, so a run stopped in between is simply redone.  Readers
 keep only rows of each room's latest applied version, which also hides a room
 whose newest export fails the header check.
@@ -32,9 +32,18 @@ def _latest_applied(ledger: DataFrame) -> DataFrame:
 
 
 def apply_versions(
-    spark: SparkSession, rooms: DataFrame, versions: DataFrame, csv_lines: DataFrame, table_dir: str, run_key: str
+    spark: SparkSession, rooms: DataFrame, versions: DataFrame, csv_lines: DataFrame, table_dir: str, run_key: str,
+    buckets: int | None = None,
 ) -> None:
-    """Apply the newest of ``versions`` per registered room when it is newer than what is applied."""
+    """Apply the newest of ``versions`` per registered room when it is newer than what is applied.
+
+    With ``buckets`` the table is partitioned by a hash of ``room_id`` into that
+    many buckets instead of one partition per room: each touched bucket is
+    rebuilt (its other rooms' rows plus the new rows) in a staging folder and
+    then swapped in by dynamic partition overwrite.  That bounds the number of
+    partitions when there are very many rooms, at the cost of rewriting whole
+    buckets.
+    """
     current = csv_exports.current_files(rooms, versions, csv_lines)
     ledger = _read_or_none(spark, f"{table_dir}/ledger")
     if ledger is not None:
@@ -47,12 +56,20 @@ def apply_versions(
         current = current.join(done, "room_id", "left").where(newer).drop("done_file", "done_at")
     current = current.persist()
     rows = csv_exports.kept_rows(csv_exports.parsed_lines(current, csv_lines))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("room_id")
-        .parquet(f"{table_dir}/readings")
-    )
+    if buckets is None:
+        _overwrite(rows, "room_id", f"{table_dir}/readings")
+    else:
+        bucket = F.pmod(F.xxhash64("room_id"), F.lit(buckets))
+        changed = current.select("room_id")
+        rows = rows.withColumn("bucket", bucket)
+        old = _read_or_none(spark, f"{table_dir}/readings")
+        if old is not None:
+            touched = changed.select(bucket.alias("bucket")).distinct()
+            kept = old.join(touched, "bucket", "left_semi").join(changed, "room_id", "left_anti")
+            rows = rows.unionByName(kept.select(*rows.columns))
+        staging = f"{table_dir}/staging/{run_key}"
+        _overwrite(rows, "bucket", staging)
+        _overwrite(spark.read.parquet(staging), "bucket", f"{table_dir}/readings")
     (
         current.select("room_id", "file_id", "exported_at", "ok")
         .withColumn("run", F.lit(run_key))
@@ -64,6 +81,11 @@ def apply_versions(
     current.unpersist()
 
 
+def _overwrite(df: DataFrame, column: str, path: str) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for, leaving the others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def read_readings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows of each room's latest applied version, in the ingest layout."""
     ledger = spark.read.parquet(f"{table_dir}/ledger")
@@ -73,12 +95,16 @@ def read_readings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def incremental_ingest(
-    spark: SparkSession, rooms: DataFrame, room_files: DataFrame, csv_lines: DataFrame, table_dir: str, cutoff=None
+    spark: SparkSession, rooms: DataFrame, room_files: DataFrame, csv_lines: DataFrame, table_dir: str, cutoff=None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """One run over versions exported up to ``cutoff`` (all when None); returns the table."""
+    """One run over versions exported up to ``cutoff`` (all when None); returns the table.
+
+    ``buckets`` must stay the same for every run on one table.
+    """
     versions = room_files if cutoff is None else room_files.where(F.col("exported_at") <= F.lit(cutoff))
     key = "all" if cutoff is None else str(cutoff).replace(" ", "T").replace(":", "-")
-    apply_versions(spark, rooms, versions, csv_lines, table_dir, f"cutoff-{key}")
+    apply_versions(spark, rooms, versions, csv_lines, table_dir, f"cutoff-{key}", buckets)
     return read_readings(spark, table_dir)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from climate_spark.operators import extremes
 from climate_spark.sources import csv_exports, feed
 from climate_spark.streaming import exports as stream_exports
@@ -58,7 +60,8 @@ def test_feed_stream_restart(spark):
     assert wk.select(*batch_wk.columns).exceptAll(batch_wk).count() == 0 and wk.count() == batch_wk.count()
 
 
-def test_incremental_ingest_with_cutoffs_and_rerun(spark):
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_incremental_ingest_with_cutoffs_and_rerun(spark, buckets):
     # Made-up registry, versions and lines.
     H = "Date,Temperature_Celsius(℃),Relative_Humidity(%),DPT(℃),VPD(kPa),Abs Humidity(g/m³)"
     rooms = spark.createDataFrame([(1, "A", "a.csv"), (2, "B", "b.csv")], "room_id long, room_name string, csv_path string")
@@ -73,10 +76,12 @@ def test_incremental_ingest_with_cutoffs_and_rerun(spark):
         "file_id long, line_no int, line string",
     )
     table = tempfile.mkdtemp(prefix="incr-")
-    first = stream_exports.incremental_ingest(spark, rooms, files, lines, table, cutoff=dt.datetime(2026, 1, 1, 12))
+    first = stream_exports.incremental_ingest(
+        spark, rooms, files, lines, table, cutoff=dt.datetime(2026, 1, 1, 12), buckets=buckets
+    )
     assert sorted((r.file_id, r.line_no) for r in first.collect()) == [(10, 2)]
     for cutoff in (dt.datetime(2026, 1, 2, 12), None, None):
-        out = stream_exports.incremental_ingest(spark, rooms, files, lines, table, cutoff=cutoff)
+        out = stream_exports.incremental_ingest(spark, rooms, files, lines, table, cutoff=cutoff, buckets=buckets)
     want = csv_exports.ingest(rooms, files, lines)
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
     assert sorted((r.file_id, r.line_no) for r in out.collect()) == [(11, 2), (11, 3), (20, 2)]
