@@ -37,15 +37,19 @@ def _slice_start(ts: str, split: str):
 
 
 def ordered_position(
-    df: DataFrame, group, ts: str = "ts", seq: str = "seq", name: str = "pos", split: str = "hour"
+    df: DataFrame, group, ts: str = "ts", seq: str = "seq", name: str = "pos", split: str = "hour",
+    slice_col: str | None = None,
 ) -> DataFrame:
     """Add ``name``: zero-based position within ``group`` ordered by ``ts`` then ``seq``.
 
     ``split`` sets the slice width: ``hour`` bounds each task by one room-hour;
     ``minute`` suits rooms with very many devices, at the cost of more slices.
+    ``slice_col`` names a column to slice by instead; it must order the rows
+    the same way as ``ts`` (every row of an earlier slice comes first).
     """
     group = list(group)
-    x = df.withColumn("_bucket", _slice_start(ts, split)).repartition(*group, "_bucket")
+    piece = F.col(slice_col) if slice_col else _slice_start(ts, split)
+    x = df.withColumn("_bucket", piece).repartition(*group, "_bucket")
     counts = x.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

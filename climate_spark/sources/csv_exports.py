@@ -81,18 +81,21 @@ def header_check(room_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
     )
 
 
+def header_positions(files: DataFrame) -> DataFrame:
+    """Add the required columns' 1-based positions, the missing names and ``ok`` from ``names``."""
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    positions = [F.array_position(names, h).cast("int").alias(f"_pos_{c}") for h, c in REQUIRED_HEADERS.items()]
+    missing = F.filter(_required(), lambda r: ~F.array_contains(names, r))
+    return files.select(
+        *[c for c in files.columns if c != "names"], *positions, missing.alias("missing")
+    ).withColumn("ok", F.size("missing") == 0)
+
+
 def current_files(rooms: DataFrame, room_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
     """Each registered room's current version with its header check and the required columns' positions."""
     sources = room_sources(rooms, room_files).where("present")
     checked = sources.join(file_headers(csv_lines), "file_id", "left")
-    names = F.coalesce("names", F.array().cast("array<string>"))
-    positions = [F.array_position(names, h).cast("int").alias(f"_pos_{c}") for h, c in REQUIRED_HEADERS.items()]
-    missing = F.filter(_required(), lambda r: ~F.array_contains(names, r))
-    return checked.select(
-        "room_id", "room_name", "csv_path", "file_id", "exported_at", *positions, missing.alias("missing")
-    ).withColumn(
-        "ok", F.size("missing") == 0
-    )
+    return header_positions(checked.select("room_id", "room_name", "csv_path", "file_id", "exported_at", "names"))
 
 
 def parsed_lines(files: DataFrame, csv_lines: DataFrame) -> DataFrame:
