@@ -85,3 +85,18 @@ def test_incremental_ingest_with_cutoffs_and_rerun(spark, buckets):
     want = csv_exports.ingest(rooms, files, lines)
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
     assert sorted((r.file_id, r.line_no) for r in out.collect()) == [(11, 2), (11, 3), (20, 2)]
+
+
+def test_summary_stream_resumes_from_its_checkpoint(spark):
+    base = tempfile.mkdtemp(prefix="summary-")
+    batches = _feed_rows()
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{base}/landing/chunk={i}")
+        stream_feed.start_feed_clean(spark, f"{base}/landing/*", f"{base}/clean", f"{base}/cp", schema).awaitTermination()
+        stream_feed.start_room_summary(spark, f"{base}/clean", f"{base}/summary", f"{base}/cp_s").awaitTermination()
+    got = stream_feed.read_latest(spark, f"{base}/summary", ["room_id"])
+    want = extremes.room_summary(feed.readings(spark.createDataFrame([r for b in batches for r in b], SCHEMA)))
+    got = got.select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {r.room_id: r.n for r in got.collect()} == {7: 4, 8: 1}
