@@ -79,3 +79,23 @@ def test_results_do_not_depend_on_partitions(spark, tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_extremes_skip_the_message_shuffle(spark, tables):
+    plan = _plan(feed.weekly_extremes(spark, tables))
+    assert "hashpartitioning(msg_id" not in plan
+    assert "hashpartitioning(msg_id" in _plan(feed.room_summary(spark, tables))
+
+
+def test_day_curves_never_window_a_whole_room_day(spark, tables):
+    import re
+
+    plan = _plan(feed.daily_detail(spark, tables))
+    specs = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    assert specs
+    # every window either numbers rows inside one hour slice or runs over the per-slice counts
+    assert all("_bucket" in spec for spec in specs)
