@@ -7,6 +7,7 @@ Every section has one row per room and they meet in equi-joins on ``room_id``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,7 +130,9 @@ def refresh_documents(
     try:
         manifest = spark.read.parquet(manifest_path)
         last = manifest.agg(F.max("version")).first()[0]
-    except Exception:  # no earlier run: the table does not exist yet
+    except AnalysisException as e:  # no earlier run: the table does not exist yet
+        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+            raise
         manifest, last = None, None
     version = 0 if last is None else last + 1
     if last is None:

@@ -11,6 +11,7 @@ whose newest export fails the header check.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,8 +22,10 @@ from climate_spark.sources import csv_exports
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
+    except AnalysisException as e:  # nothing written yet: no folder, or no data files in it
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
 
 
 def _latest_applied(ledger: DataFrame) -> DataFrame:

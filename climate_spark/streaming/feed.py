@@ -21,6 +21,7 @@ the summary, weekly and hourly jobs read it as their source:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,8 +48,10 @@ def _epoch_write(df: DataFrame, path: str, epoch_id: int) -> None:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
+    except AnalysisException as e:  # nothing written yet: no folder, or no data files in it
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
 
 
 def _before(df: DataFrame | None, epoch_id: int) -> DataFrame | None:
