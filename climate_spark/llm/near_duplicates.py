@@ -174,7 +174,7 @@ def near_duplicates(
         .select("node", F.when(F.col("members") <= TOGETHER, alone).otherwise(meet).alias("places"))
     )
     links = (
-        texts.join(placed.hint("merge"), texts["id"] == placed["node"])
+        texts.join(placed.hint("shuffle_hash"), texts["id"] == placed["node"])
         .select("id", "text", F.explode("places").alias("place"))
         .groupBy("place")
         .applyInPandas(_confirm(shingle_words, percent), f"u {kind}, v {kind}")
