@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spark.llm.expressions import ascii_lower
-from climate_spark.llm.staging import Staging
+from climate_spark.llm.staging import Staging, settings
 from climate_spark.sources.tables import read_table
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; without preallocated files, which take 4 MB in every partition.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def located(docs: DataFrame, staging: Staging) -> DataFrame:
@@ -36,22 +40,15 @@ def update_state(index_dir: str, schema, state_dir: str, spark: SparkSession) ->
     under their number, so a batch that runs again replaces its own output.
     """
     out = f"{state_dir}/changes"
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    try:
-        seen = (
-            spark.readStream.schema(schema).parquet(index_dir)
-            .groupBy("digest")
-            .agg(F.max(F.struct("id", "locator")).alias("keeper"), F.count("*").alias("copies"))
-        )
-        save = lambda changed, batch: changed.write.mode("overwrite").parquet(f"{out}/batch={batch}")
-        stream = seen.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/stream")
+    seen = (
+        spark.readStream.schema(schema).parquet(index_dir)
+        .groupBy("digest")
+        .agg(F.max(F.struct("id", "locator")).alias("keeper"), F.count("*").alias("copies"))
+    )
+    save = lambda changed, batch: changed.write.mode("overwrite").parquet(f"{out}/batch={batch}")
+    stream = seen.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/stream")
+    with settings(spark, STATE_STORE):
         stream.foreachBatch(save).trigger(availableNow=True).start().awaitTermination()
-    finally:
-        if before is None:
-            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
-        else:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in seen.schema)
     changes = spark.read.schema(f"{kinds}, batch long").parquet(out)
     return changes.groupBy("digest").agg(F.max_by(F.struct("keeper", "copies"), "batch").alias("last")).select("digest", "last.*")
