@@ -62,9 +62,22 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     if rows are repeated whole; a missing id counts as smallest.  Other columns
     aren't looked at, whatever their names.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    staging = Staging(spark, "exact_duplicates")
+    staging = Staging(docs.sparkSession, "exact_duplicates")
     rows = located(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), staging)
+    return _judged(rows, staging).withColumnsRenamed({"id": id_col, "digest": "text_sha256"})
+
+
+def without_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that ``exact_duplicates`` doesn't keep."""
+    staging = Staging(docs.sparkSession, "exact_duplicates")
+    rows = located(docs.select(F.struct("*").alias("doc")), staging)
+    judged = _judged(rows.select(F.col(f"doc.{id_col}").alias("id"), F.col(f"doc.{text_col}").alias("text"), "locator"), staging)
+    return rows.join(judged.where("not kept").select("locator"), "locator", "left_anti").select("doc.*")
+
+
+def _judged(rows: DataFrame, staging: Staging) -> DataFrame:
+    """The verdict on every row of id, text and locator."""
+    spark = rows.sparkSession
     text = ascii_lower(F.coalesce("text", F.lit("")))
     rows = rows.select("id", "locator", text.alias("text"))
     rows = rows.withColumns({"digest": F.sha2("text", 256), "check": F.xxhash64("text")})
@@ -83,11 +96,11 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         .drop("text")
     )
     return index.join(groups, ["digest", "check"], "left").select(
-        F.col("id").alias(id_col),
+        "id",
         F.when(F.col("copies").isNull(), F.col("id")).otherwise(F.col("keeper.id")).alias("keep_id"),
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("keeper.locator") == F.col("locator"), F.lit(True)).alias("kept"),
-        F.col("digest").alias("text_sha256"),
+        "digest",
         "locator",
     )
 
