@@ -40,8 +40,8 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # Lambdas refer to their own arguments alone: Spark may copy a column's expression into them,
     # where it would run again for every word.
     after = lambda name, k: F.slice(name, F.lit(k + 1), F.greatest(F.size(name) - k, F.lit(0)))
-    zipped = F.arrays_zip(*(after("_words", k).alias(f"w{k}") for k in range(WINDOW)))
-    windows = F.transform(F.slice(zipped, F.lit(1), F.greatest(F.size("_words") - WINDOW + 1, F.lit(0))), lambda w: F.xxhash64(w))
+    zipped = F.arrays_zip(*(after("_hashes", k).alias(f"w{k}") for k in range(WINDOW)))
+    windows = F.transform(F.slice(zipped, F.lit(1), F.greatest(F.size("_hashes") - WINDOW + 1, F.lit(0))), lambda w: F.xxhash64(w))
     # Windows sorted by hash bring equal ones together; most texts have none and skip the sort.
     ordered = F.when(
         F.size(F.array_distinct("_windows")) < F.size("_windows"),
@@ -57,6 +57,7 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
     return (
         docs.withColumns({"_words": words_of(text), "_lines": lines})
+        .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
         .withColumn("_windows", windows)
         .withColumn("_ordered", ordered)
         .withColumns({
@@ -66,7 +67,7 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
         })
-        .drop("_words", "_lines", "_windows", "_ordered")
+        .drop("_words", "_lines", "_hashes", "_windows", "_ordered")
     )
 
 
@@ -77,11 +78,12 @@ def base_failed() -> Column:
 
 def with_buckets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``_buckets``: the hash buckets of all tokens and of all pairs of neighbouring tokens."""
-    bucket = lambda *tokens: F.pmod(F.hash(*tokens), F.lit(BUCKETS))
+    bucket = lambda *hashes: F.pmod(F.hash(*hashes), F.lit(BUCKETS))
     ones = F.transform("_tokens", lambda t: bucket(t))
     twos = F.zip_with("_tokens", F.slice("_tokens", F.lit(2), F.greatest(F.size("_tokens"), F.lit(1))), lambda t, u: bucket(t, u))
     tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(_TOKENS), F.lit(0))
-    return docs.withColumn("_tokens", tokens).withColumn("_buckets", F.concat(ones, twos)).drop("_tokens")
+    hashed = F.transform(tokens, lambda t: F.hash(t))
+    return docs.withColumn("_tokens", hashed).withColumn("_buckets", F.concat(ones, twos)).drop("_tokens")
 
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
