@@ -49,14 +49,18 @@ class EliasFano:
     def successor(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of the first value not below each x (``n`` if there is none), and whether it equals x."""
         at, same = np.full(len(x), self.n), np.zeros(len(x), bool)
+        ends = self._ends
+        if len(x) * 16 > self.buckets:  # so many at once read the unary part through
+            bits = np.unpackbits(np.asarray(self.high), count=self.n + self.buckets, bitorder="little")
+            ends = (np.flatnonzero(bits == 0) - np.arange(self.buckets)).__getitem__
         for a in range(0, len(x), 1 << 16):
             part = x[a : a + (1 << 16)]
             bucket = (part >> np.uint64(self.low_bits)).astype(np.int64)
             inside = np.flatnonzero(bucket < self.buckets)
             bucket = bucket[inside]
             low = part[inside] & ((np.uint64(1) << np.uint64(self.low_bits)) - np.uint64(1))
-            begin = np.where(bucket > 0, self._ends(np.maximum(bucket - 1, 0)), 0)
-            end = self._ends(bucket)
+            begin = np.where(bucket > 0, ends(np.maximum(bucket - 1, 0)), 0)
+            end = ends(bucket)
             stop = end.copy()
             while (go := begin < end).any():  # halve what is left of each bucket
                 middle = (begin + end) // 2

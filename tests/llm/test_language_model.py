@@ -21,6 +21,8 @@ def test_successor_search_equals_a_sorted_array(tmp_path):
         ask = np.concatenate([values, rng.integers(0, top, 700, dtype=np.uint64), np.array([0, top], np.uint64)])
         at, same = sequence.successor(ask)
         assert (at == np.searchsorted(values, ask)).all() and (same == np.isin(ask, values)).all()
+        few, _ = sequence.successor(ask[:2])
+        assert (few == np.searchsorted(values, ask[:2])).all()
         assert (sequence[np.arange(700)] == values).all()
 
 
