@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 DAYFIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
 # Plain decimal number with optional sign and exponent: -2, 21.5, .5, 1e1.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-# Commas that are not inside a double-quoted field.
-CSV_SPLIT_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field with the comma before it: quoted up to the next comma, or plain text, where a stray quote is text.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 BOM = "\ufeff"
 
@@ -58,7 +58,7 @@ def parse_number(c) -> Column:
 
 def strip_line(c) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(_col(c), r"\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def header_names(c) -> Column:
@@ -80,5 +80,6 @@ def split_csv_line(c) -> Column:
     Lines without a quote, nearly all of them, take a plain split on commas.
     """
     line = _col(c)
-    quoted = F.transform(F.split(line, CSV_SPLIT_PATTERN, -1), unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), F.lit(1))
+    quoted = F.transform(fields, unquote)
     return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))

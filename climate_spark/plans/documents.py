@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spark.operators import comfort, detail, extremes, profiles, rollups, sections
-from climate_spark.session import checkpoint_dir, new_run_dir
+from climate_spark.session import new_run_dir, state_dir
 from climate_spark.sources import csv_exports, feed
 from climate_spark.sources.tables import read_table, write_table
 
@@ -101,18 +101,14 @@ def build_room_dashboards(spark: SparkSession, tables_dir: str) -> DataFrame:
     rooms = read_table(spark, tables_dir, "rooms")
     files = read_table(spark, tables_dir, "room_files")
     lines = read_table(spark, tables_dir, "csv_lines")
-    current = csv_exports.report_sources(rooms, files, lines)
     out = new_run_dir(spark, "build_room_dashboards")
+    current = csv_exports.report_sources(rooms, files, lines, f"{out}/notices")
     rows = _materialise(spark, csv_exports.kept_rows(csv_exports.parsed_lines(current, lines)), f"{out}/readings")
     docs = room_documents(csv_exports.to_readings(rows), rooms)
     write_documents(docs, f"{out}/documents")
     return read_documents(spark, f"{out}/documents", docs.schema)
 
 
-def _table_slug(tables_dir: str) -> str:
-    return "".join(ch if ch.isalnum() else "_" for ch in tables_dir.strip("/"))[-80:]
-
-
 def refresh_documents(
     spark: SparkSession, rooms: DataFrame, room_files: DataFrame, csv_lines: DataFrame, table_dir: str
 ) -> DataFrame:
@@ -170,7 +166,7 @@ def _write_version(df: DataFrame, version: int, path: str) -> None:
 
 def refresh_room_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the documents table kept for ``tables_dir`` under the shared checkpoint folder."""
-    table_dir = f"{checkpoint_dir(spark)}/room_documents_table/{_table_slug(tables_dir)}"
+    table_dir = state_dir(spark, "room_documents_table", tables_dir)
     return refresh_documents(
         spark,
         read_table(spark, tables_dir, "rooms"),

@@ -42,10 +42,10 @@ def csv_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_room_csv(spark, tables_dir):
-    """Report skipped rooms and failing headers, then write the readings table."""
+    """Write a table of skipped rooms and failing headers, then the readings table beside it."""
     rooms, files, lines = _tables(spark, tables_dir)
-    current = csv_exports.report_sources(rooms, files, lines)
     out = new_run_dir(spark, "ingest_room_csv")
+    current = csv_exports.report_sources(rooms, files, lines, f"{out}/notices")
     write_table(csv_exports.kept_rows(csv_exports.parsed_lines(current, lines)), f"{out}/readings")
     return spark.read.parquet(f"{out}/readings")
 
@@ -103,9 +103,8 @@ def csv_comfort_overall(spark, tables_dir):
 
 def incremental_csv_ingest(spark, tables_dir):
     """Apply every export version not yet applied to the CSV readings table kept for ``tables_dir``."""
-    from climate_spark.session import checkpoint_dir
+    from climate_spark.session import state_dir
     from climate_spark.streaming.exports import incremental_ingest
 
-    slug = "".join(ch if ch.isalnum() else "_" for ch in tables_dir.strip("/"))[-80:]
     rooms, files, lines = _tables(spark, tables_dir)
-    return incremental_ingest(spark, rooms, files, lines, f"{checkpoint_dir(spark)}/csv_readings_table/{slug}")
+    return incremental_ingest(spark, rooms, files, lines, state_dir(spark, "csv_readings_table", tables_dir))

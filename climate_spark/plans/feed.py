@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climate_spark.operators import comfort, detail, extremes, positions, profiles, quantiles, rollups, sections
+from climate_spark.operators import comfort, detail, extremes, monitoring, positions, profiles, quantiles, rollups, sections
 from climate_spark.session import new_run_dir
 from climate_spark.sources import feed
 from climate_spark.sources.tables import read_table, write_table
@@ -156,3 +156,19 @@ def pattern_section(spark, tables_dir):
 
 def daily_detail_map(spark, tables_dir):
     return sections.daily_detail_map(daily_detail(spark, tables_dir))
+
+
+def sensor_error_readings(spark, tables_dir):
+    return monitoring.error_readings(feed.clean_readings(feed_table(spark, tables_dir)))
+
+
+def feed_outages(spark, tables_dir):
+    return monitoring.outages(feed.clean_readings(feed_table(spark, tables_dir)))
+
+
+def arrival_delay(spark, tables_dir):
+    return monitoring.arrival_delay(feed.clean_readings(feed_table(spark, tables_dir)))
+
+
+def condensation_risk_hours(spark, tables_dir):
+    return monitoring.condensation_hours(feed.clean_readings(feed_table(spark, tables_dir)))

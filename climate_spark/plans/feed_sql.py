@@ -219,3 +219,27 @@ DAILY_DETAIL_MAP_SQL = _D + """
 SELECT room_id, map_from_entries(list({'k': k, 'v': v})) AS detail FROM per_day GROUP BY room_id
 """
 
+
+SENSOR_ERROR_READINGS_SQL = _W + """
+, m AS (SELECT *, count(*) FILTER (temp IN (85, -40)) OVER d AS device_errors, count(*) OVER d AS device_readings,
+               temp IN (max(temp) OVER k, min(temp) OVER k) AS sets_extreme
+        FROM feed WINDOW d AS (PARTITION BY device), k AS (PARTITION BY room_id))
+SELECT msg_id, room_id, device, ts, temp, rh, device_errors, device_readings, sets_extreme FROM m WHERE temp IN (85, -40)
+"""
+FEED_OUTAGES_SQL = _W + """
+, g AS (SELECT room_id, device, ts AS gap_start, lead(ts) OVER (PARTITION BY room_id, device ORDER BY ts) AS gap_end FROM feed)
+SELECT *, epoch(gap_end - gap_start) AS seconds,
+       CAST(greatest(epoch(date_trunc('hour', gap_end) - date_trunc('hour', gap_start)) / 3600 - 1, 0) AS BIGINT) AS empty_hours
+FROM g WHERE gap_end - gap_start > INTERVAL 1 HOUR
+"""
+ARRIVAL_DELAY_SQL = _W + """
+, d AS (SELECT *, CAST(epoch(received_at - ts) AS DOUBLE) AS delay FROM feed)
+SELECT room_id, CAST(ts AS DATE) AS day, count(*) AS n, quantile_disc(delay, 0.5) AS delay_p50, quantile_disc(delay, 0.95) AS delay_p95,
+       max(delay) AS delay_max, count(*) FILTER (received_at > date_trunc('hour', ts) + INTERVAL 3 HOUR) AS late
+FROM d GROUP BY ALL
+"""
+CONDENSATION_RISK_HOURS_SQL = _W + """
+, d AS (SELECT room_id, date_trunc('hour', ts) AS hour_ts, round(abs(temp - dpt), 6) AS distance FROM feed WHERE dpt IS NOT NULL)
+SELECT room_id, hour_ts, count(*) FILTER (distance <= 2) AS at_risk, count(*) AS readings, min(distance) AS min_distance
+FROM d GROUP BY ALL HAVING at_risk > 0
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -32,8 +33,9 @@ def build_session(master: str = "local[*]", app: str = "climate_spark", **conf)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
     )
+    if master.startswith("local"):  # a cluster's own setting stands
+        b = b.config("spark.sql.shuffle.partitions", "8")
     for k, v in {**REQUIRED_CONF, **conf}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
@@ -60,6 +62,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def state_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder of what ``job`` keeps between runs over ``tables_dir``, named by a hash of the whole path."""
+    return f"{checkpoint_dir(spark)}/{job}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:32]}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

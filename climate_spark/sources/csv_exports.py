@@ -161,19 +161,27 @@ def to_readings(rows: DataFrame) -> DataFrame:
     return rows.select("room_id", F.col("line_no").cast("long").alias("seq"), "ts", "temp", "rh", "dpt", "vpd", "abs_hum")
 
 
-def report_sources(rooms: DataFrame, room_files: DataFrame, csv_lines: DataFrame, max_listed: int = 20) -> DataFrame:
-    """Log rooms skipped for lack of a file and files failing the header check; fail if none remain.
+def notices(rooms: DataFrame, room_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """Every room skipped for lack of a file (no ``file_id``) and every file whose header lacks columns."""
+    absent = room_sources(rooms, room_files).where(~F.col("present"))
+    failing = current_files(rooms, room_files, csv_lines).where(~F.col("ok"))
+    columns = ["room_id", "room_name", "csv_path"]
+    return absent.select(*columns, F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("array<string>").alias("missing")).unionByName(
+        failing.select(*columns, F.col("file_id").cast("long").alias("file_id"), F.col("missing").cast("array<string>").alias("missing"))
+    )
+
+
+def report_sources(rooms: DataFrame, room_files: DataFrame, csv_lines: DataFrame, notices_path: str) -> DataFrame:
+    """Write all notices to a table at ``notices_path`` and log their number; fail if no file remains.
 
-    Returns the current files.  Only counts and a bounded sample reach the
-    driver; the full lists are in ``room_sources`` and ``header_check``.
+    Returns the current files.
     """
-    sources = room_sources(rooms, room_files)
-    absent = sources.where(~F.col("present"))
-    for r in absent.select("room_id", "room_name", "csv_path").take(max_listed):
-        log.warning("skipping room %s (%s): no export at %r", r.room_id, r.room_name, r.csv_path)
+    notices(rooms, room_files, csv_lines).write.mode("overwrite").parquet(notices_path)
+    told = rooms.sparkSession.read.parquet(notices_path)
+    absent, failing = told.agg(F.count_if(F.col("file_id").isNull()), F.count("file_id")).first()
+    if absent or failing:
+        log.warning("%d rooms have no export and %d files lack columns; see %s", absent, failing, notices_path)
     files = current_files(rooms, room_files, csv_lines)
-    for r in files.where(~F.col("ok")).select("room_id", "file_id", "csv_path", "missing").take(max_listed):
-        log.error("file %s (%r) of room %s lacks columns %s", r.file_id, r.csv_path, r.room_id, list(r.missing))
     if not files.where("ok").take(1):
         raise ValueError("no room has a current export with the required columns")
     return files

@@ -116,7 +116,7 @@ def start_csv_ingest(
     schema, available_now: bool = True,
 ) -> StreamingQuery:
     """Ingest export versions arriving as files of ``room_files`` rows, oldest file first."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(files_dir)
+    stream = spark.readStream.schema(schema).parquet(files_dir)
 
     def batch(versions: DataFrame, epoch_id: int) -> None:
         apply_versions(spark, rooms, versions, csv_lines, table_dir, f"epoch-{epoch_id}")

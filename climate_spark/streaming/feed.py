@@ -97,7 +97,7 @@ def clean_batch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
 
 def start_feed_clean(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, schema, available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the clean job; its position lives in ``checkpoint``, its tables under ``table_dir``."""
     w = (
@@ -177,7 +177,7 @@ def hourly_batch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
     wm = max([w for w in (prev_wm, batch_wm) if w is not None], default=None)
 
     merged = _hour_partials(rows.where(F.col("received_at") <= deadline))
-    if prev_epoch is not None:
+    if prev_epoch is not None and state is not None:
         open_prev = state.where(F.col("epoch") == prev_epoch).drop("epoch")
         merged = merged.unionByName(open_prev).groupBy("room_id", "hour_ts").agg(
             F.sum("temp_sum").alias("temp_sum"), F.sum("rh_sum").alias("rh_sum"), F.sum("n").alias("n")
@@ -225,7 +225,8 @@ def read_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
     """Hourly rollup: closed hours, hours still open at the last batch, and late counts."""
     closed = _read_parts(spark, f"{table_dir}/closed", _PARTS_SCHEMA).drop("epoch")
     state = _read_parts(spark, f"{table_dir}/state", _PARTS_SCHEMA)
-    last = state.agg(F.max("epoch")).first()[0]
+    # The newest batch may have closed every hour, so its number comes from the watermarks.
+    last = _read_parts(spark, f"{table_dir}/watermark", "wm timestamp_ntz, epoch bigint").agg(F.max("epoch")).first()[0]
     parts = closed if last is None else closed.unionByName(state.where(F.col("epoch") == last).drop("epoch"))
     parts = parts.groupBy("room_id", "hour_ts").agg(
         F.sum("temp_sum").alias("temp_sum"), F.sum("rh_sum").alias("rh_sum"), F.sum("n").alias("n")

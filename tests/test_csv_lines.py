@@ -72,7 +72,7 @@ def test_ingest_and_rejects(tables):
     assert counts == {1: (6, 4, 2), 2: (1, 1, 0)}
 
 
-def test_report_fails_without_rooms(spark, tables):
+def test_report_fails_without_rooms(spark, tables, tmp_path):
     rooms, files, lines = tables
     with pytest.raises(ValueError):
-        csv_exports.report_sources(rooms.where("room_id = 4"), files, lines)
+        csv_exports.report_sources(rooms.where("room_id = 4"), files, lines, str(tmp_path / 'notices'))
