@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climate_spark.operators import comfort, detail, extremes, profiles, registry, rollups
+from climate_spark.operators import comfort, detail, extremes, history, profiles, registry, rollups
 from climate_spark.session import new_run_dir
-from climate_spark.sources import csv_exports
+from climate_spark.sources import csv_exports, feed
 from climate_spark.sources.tables import read_table, write_table
 
 
@@ -108,3 +108,16 @@ def incremental_csv_ingest(spark, tables_dir):
 
     rooms, files, lines = _tables(spark, tables_dir)
     return incremental_ingest(spark, rooms, files, lines, state_dir(spark, "csv_readings_table", tables_dir))
+
+
+def audit_file_versions(spark, tables_dir):
+    _, files, lines = _tables(spark, tables_dir)
+    return history.version_changes(files, lines)
+
+
+def room_history(spark, tables_dir):
+    """Write the merged history of all rooms, from their exports and the feed."""
+    clean = feed.clean_readings(read_table(spark, tables_dir, "sensor_readings"))
+    out = new_run_dir(spark, "room_history")
+    write_table(history.merged_history(clean, ingested(spark, tables_dir)), out)
+    return spark.read.parquet(out)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from climate_spark.plans.sql_text import comfort, detail, heat_day, heat_month, hourly, monthly, pattern, summary, weekly
+from climate_spark.plans.sql_text import FEED_READINGS, comfort, detail, heat_day, heat_month, hourly, monthly, pattern, summary, weekly
 
 # Required CSV headers in reporting order, as a DuckDB list.
 _REQUIRED = "['Date', 'Temperature_Celsius(℃)', 'Relative_Humidity(%)', 'DPT(℃)', 'VPD(kPa)', 'Abs Humidity(g/m³)']"
@@ -59,9 +59,10 @@ def _ts(x: str) -> str:
 
 # Each registered room's current export, its header check, and every non-empty
 # data line parsed by position; double-quoted fields are read with a pattern.
-CSV_PARSED = f"""
+_CURRENT = """
 v AS (SELECT path, arg_max(file_id, (exported_at, file_id)) AS file_id FROM room_files GROUP BY path),
-cur AS (SELECT r.room_id, v.file_id FROM rooms r JOIN v ON v.path = r.csv_path),
+cur AS (SELECT r.room_id, v.file_id FROM rooms r JOIN v ON v.path = r.csv_path),"""
+_PARSED = f"""
 hdr AS (
   SELECT file_id, string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', ''), ',') AS names
   FROM csv_lines WHERE line_no = 1
@@ -94,6 +95,7 @@ parsed AS (
 kept AS (SELECT * FROM parsed WHERE ts IS NOT NULL AND temp IS NOT NULL AND rh IS NOT NULL),
 c AS (SELECT room_id, line_no AS seq, ts, temp, rh, dpt, vpd, abs_hum FROM kept)
 """
+CSV_PARSED = _CURRENT + _PARSED
 
 _C = "WITH " + CSV_PARSED
 
@@ -120,3 +122,19 @@ CSV_HEATMAP_DAY_HOUR_SQL = _C + heat_day("c")
 CSV_HEATMAP_MONTH_HOUR_SQL = _C + heat_month("c")
 CSV_HOUR_OF_DAY_PATTERN_SQL = _C + pattern("c")
 CSV_COMFORT_OVERALL_SQL = _C + comfort("c")
+
+AUDIT_FILE_VERSIONS_SQL = "WITH cur AS (SELECT NULL AS room_id, file_id FROM room_files)," + _PARSED + """
+, d AS (SELECT DISTINCT file_id, {'t': ts, 'v': [temp, rh, dpt, vpd, abs_hum]} AS x FROM kept),
+s AS (SELECT file_id, list(x) AS xs FROM d GROUP BY file_id),
+w AS (SELECT file_id, path, lag(file_id) OVER (PARTITION BY path ORDER BY exported_at, file_id) AS previous_id FROM room_files),
+n AS (SELECT w.*, coalesce(len(a.xs), 0) AS now, coalesce(len(b.xs), 0) AS before,
+             coalesce(len(list_intersect(a.xs, b.xs)), 0) AS kept
+      FROM w LEFT JOIN s a ON a.file_id = w.file_id LEFT JOIN s b ON b.file_id = w.previous_id WHERE previous_id IS NOT NULL)
+SELECT file_id, previous_id, path, kept, now - kept AS added, before - kept AS lost, before = kept AS complete FROM n
+"""
+ROOM_HISTORY_SQL = _C + ", " + FEED_READINGS + """
+SELECT 'feed' AS source, msg_id AS source_id, 0 AS line_no, room_id, ts, temp, rh, dpt, vpd, abs_hum FROM feed
+UNION ALL
+SELECT 'csv', file_id, line_no, room_id, ts, temp, rh, dpt, vpd, abs_hum FROM kept
+WHERE (room_id, date_trunc('minute', ts)) NOT IN (SELECT (room_id, date_trunc('minute', ts)) FROM feed)
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climate_spark.operators import comfort, detail, extremes, monitoring, positions, profiles, quantiles, rollups, sections
+from climate_spark.operators import airing, comfort, detail, extremes, monitoring, positions, profiles, quantiles, rollups, sections
 from climate_spark.session import new_run_dir
 from climate_spark.sources import feed
 from climate_spark.sources.tables import read_table, write_table
@@ -172,3 +172,11 @@ def arrival_delay(spark, tables_dir):
 
 def condensation_risk_hours(spark, tables_dir):
     return monitoring.condensation_hours(feed.clean_readings(feed_table(spark, tables_dir)))
+
+
+def discomfort_spells(spark, tables_dir):
+    return airing.discomfort_spells(hourly_rollup(spark, tables_dir))
+
+
+def indoor_outdoor_hours(spark, tables_dir):
+    return airing.indoor_outdoor_hours(hourly_rollup(spark, tables_dir), read_table(spark, tables_dir, "rooms"))

@@ -243,3 +243,17 @@ CONDENSATION_RISK_HOURS_SQL = _W + """
 SELECT room_id, hour_ts, count(*) FILTER (distance <= 2) AS at_risk, count(*) AS readings, min(distance) AS min_distance
 FROM d GROUP BY ALL HAVING at_risk > 0
 """
+DISCOMFORT_SPELLS_SQL = _H + """
+, b AS (SELECT *, hour_ts - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY room_id ORDER BY hour_ts) AS run
+        FROM h WHERE temp < 18 OR temp > 24 OR rh < 40 OR rh > 60)
+SELECT room_id, min(hour_ts) AS start_hour, max(hour_ts) AS end_hour, count(*) AS hours,
+       min(temp) AS temp_min, max(temp) AS temp_max, min(rh) AS rh_min, max(rh) AS rh_max
+FROM b GROUP BY room_id, run
+"""
+INDOOR_OUTDOOR_HOURS_SQL = _H + f"""
+, p AS (SELECT h.*, site, kind FROM h JOIN rooms USING (room_id)),
+o AS (SELECT site, hour_ts, count(*) AS n, {mean('temp', 2)} AS t, {mean('abs_hum', 2)} AS a FROM p WHERE kind = 'outdoor' GROUP BY ALL)
+SELECT room_id, hour_ts, temp, abs_hum, coalesce(n, 0) AS outdoor_rooms, t AS outdoor_temp, a AS outdoor_abs_hum,
+       round(temp - t, 2) AS temp_diff, round(abs_hum - a, 2) AS abs_hum_diff
+FROM p LEFT JOIN o USING (site, hour_ts) WHERE kind <> 'outdoor'
+"""
