@@ -16,7 +16,7 @@ the summary, weekly and hourly jobs read it as their source:
 * ``start_hourly_rollup`` closes each hour two hours after it ends, by arrival
   time: the open hours' partial sums are the state, written per batch; closed
   hours are written once; readings arriving after the close are counted as
-  late without any state.
+  late without any state.  ``restate_late_hours`` later corrects those hours.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from climate_spark.functions import calendar as cal
-from climate_spark.functions.rounding import INPUT_SCALE, div_half_even, exact_sum
+from climate_spark.functions.rounding import INPUT_SCALE, div_half_even, exact_mean, exact_sum
 from climate_spark.operators import extremes
 from climate_spark.sources import feed
 
@@ -221,8 +221,8 @@ def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _read_or_none(spark, path) or spark.createDataFrame([], schema)
 
 
-def read_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Hourly rollup: closed hours, hours still open at the last batch, and late counts."""
+def read_streamed_hours(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hours as the stream left them: closed hours, hours still open at the last batch, and late counts."""
     closed = _read_parts(spark, f"{table_dir}/closed", _PARTS_SCHEMA).drop("epoch")
     state = _read_parts(spark, f"{table_dir}/state", _PARTS_SCHEMA)
     # The newest batch may have closed every hour, so its number comes from the watermarks.
@@ -244,3 +244,40 @@ def read_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         F.coalesce("late", F.lit(0)).cast("long").alias("late"),
     )
+
+
+_RESTATED_SCHEMA = (
+    "room_id bigint, hour_ts timestamp_ntz, temp_before double, temp_after double, rh_before double, rh_after double, "
+    "n_before bigint, n_after bigint"
+)
+
+
+def read_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The hourly table, with corrected hours in place of those that closed too early."""
+    hours = read_streamed_hours(spark, table_dir)
+    restated = _read_or_none(spark, f"{table_dir}/restated")
+    if restated is None:
+        return hours
+    pick = lambda c: F.coalesce(f"{c}_after", c).alias(c)
+    return hours.join(restated, ["room_id", "hour_ts"], "left").select("room_id", "hour_ts", pick("temp"), pick("rh"), pick("n"), "late")
+
+
+def restate_late_hours(spark: SparkSession, clean_dir: str, table_dir: str) -> DataFrame:
+    """Correct every hour that closed before all its readings had arrived; one row per corrected hour.
+
+    Means and counts come from all clean readings of the hour.  The corrections
+    are made from the stream's own hours each time, so a second run gives the
+    same table, and a run after more late readings takes them in.
+    """
+    keys = ["room_id", "hour_ts"]
+    hours = read_streamed_hours(spark, table_dir).where("late > 0")
+    wanted = hours.select(*keys, cal.day_of("hour_ts").alias("day"))
+    # The clean table is partitioned by day, so the join can leave other days unread.
+    readings = spark.read.parquet(f"{clean_dir}/readings").withColumn("hour_ts", cal.hour_start("ts"))
+    after = readings.join(wanted, ["day", *keys], "left_semi").groupBy(*keys).agg(
+        exact_mean("temp", 2).alias("temp_after"), exact_mean("rh", 1).alias("rh_after"), F.count("*").alias("n_after"))
+    changed = hours.join(after, keys).select(
+        *keys, F.col("temp").alias("temp_before"), "temp_after", F.col("rh").alias("rh_before"), "rh_after",
+        F.col("n").alias("n_before"), "n_after")
+    changed.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{table_dir}/restated")
+    return spark.read.schema(_RESTATED_SCHEMA).parquet(f"{table_dir}/restated")
