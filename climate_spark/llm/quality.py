@@ -3,7 +3,8 @@
 The n-grams of trusted documents and of the whole corpus are hashed into
 buckets, which gives two multinomials.  A document's score is the mean log ratio
 of the two over its n-grams.  Every document is held against one threshold, so
-the same text always gets the same verdict.
+the same text always gets the same verdict.  A group of near copies weighs as
+one document, whatever its size, or it would make its own n-grams look untypical.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spark.llm.expressions import words_of
+from climate_spark.llm.staging import Staging
 from climate_spark.sources.tables import read_table
 
 BUCKETS = 1 << 14
@@ -21,13 +23,14 @@ BUCKETS = 1 << 14
 TRUSTED_ROWS = 20_000
 # Mean log ratio below which a document is unlike the trusted ones.
 THRESHOLD = -0.5
-# A text with more than this share of all rows weighs as one document in the corpus distribution.
-# At most 1 / HEAVY texts can have it.
-HEAVY = 0.001
+# Passages by which a document's near copies are counted.
+MARKS = 15
 WINDOW = 5
 # Tokens are runs of letters, digits and non-ASCII characters, and runs of ASCII marks between them.
 _MARKS = r"([\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7E]+)"
 _GAPS = r"[\x00-\x20\x7F]+"
+# Texts are cut behind certain bytes, in any script, so that an edit changes only the pieces around it.
+_CUT = "(?s)(?<=[{0}].[{0}])".format("".join(rf"\x{b:02X}" for b in range(1, 256, 4)))
 
 
 def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -89,21 +92,44 @@ def with_buckets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn("_tokens", hashed).withColumn("_buckets", F.concat(ones, twos)).drop("_tokens")
 
 
+def with_marks(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``marks``, hashes of up to ``MARKS`` passages: those with the smallest hashes, mostly the same in near copies."""
+    single = F.decode(F.encode(F.lower(F.coalesce("text", F.lit(""))), "UTF-8"), "ISO-8859-1")
+    cut = docs.withColumn("marks", F.transform(F.split(single, _CUT), lambda piece: F.xxhash64(piece)))
+    for _ in range(2):  # three pieces make a passage
+        cut = cut.withColumn("marks", F.zip_with("marks", F.slice("marks", F.lit(2), F.size("marks")), lambda p, q: F.xxhash64(p, q)))
+    return cut.withColumn("marks", F.slice(F.sort_array(F.array_distinct("marks")), 1, MARKS))
+
+
+def copy_weights(docs: DataFrame) -> DataFrame:
+    """``_key`` and ``weight`` of all documents with near copies: 1 over their number, itself included.
+
+    That number is the median, over a document's passages, of how many
+    documents have the passage.  Common passages that make up less than half of
+    a text don't change its weight.
+    """
+    staging = Staging(docs.sparkSession, "copy_weights")
+    found = staging.keep(with_marks(docs.select("_key", "text")).select("_key", "marks"))
+    marks = found.select("_key", F.size("marks").alias("of"), F.explode("marks").alias("mark"))
+    shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+    # A set, since rows that are equal in id and text have one key.
+    counts = marks.join(shared, "mark").groupBy("_key", "of").agg(F.sort_array(F.collect_set(F.struct("n", "mark")), asc=False).alias("most"))
+    middle = F.get("most", F.floor(F.col("of") / 2).cast("int"))["n"]
+    # Written, so that its size is known when the join with the texts is planned.
+    return staging.keep(counts.select("_key", (1 / middle).alias("weight")).where("weight is not null"))
+
+
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Per bucket the log ratio of trusted to all documents.
 
     ``trusted`` has the doc_id of trusted documents; the ``TRUSTED_ROWS`` first by
-    a hash of the id count.  All documents count for the corpus, but a text with
-    very many copies only once, or its copies would make it look untypical.
-    Without any trusted document every ratio is 0.
+    a hash of the id count.  All documents count for the corpus, near copies with
+    their ``copy_weights``.  Without any trusted document every ratio is 0.
     """
-    key = F.xxhash64("text")
-    heavy = docs.groupBy(key.alias("_key")).agg(F.count("*").alias("_copies")).where(F.col("_copies") > HEAVY * docs.count())
-    # The bound above makes this side small enough to send to every task.
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
     ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
-    marked = docs.select("doc_id", "text", key.alias("_key")).join(F.broadcast(ids.withColumn("_good", F.lit(True))), "doc_id", "left")
-    marked = marked.join(F.broadcast(heavy), "_key", "left")
-    weight = F.coalesce(1 / F.col("_copies"), F.lit(1.0)).alias("weight")
+    marked = keyed.join(F.broadcast(ids.withColumn("_good", F.lit(True))), "doc_id", "left").join(copy_weights(keyed), "_key", "left")
+    weight = F.coalesce("weight", F.lit(1.0)).alias("weight")
     counts = (
         with_buckets(marked).select("_good", weight, F.explode_outer("_buckets").alias("bucket"))
         .where("bucket is not null")

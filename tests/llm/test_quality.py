@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -39,3 +40,36 @@ def test_without_trusted_documents_only_the_measures_decide(spark, documents):
     ratios = quality.fit_log_ratios(docs, spark.createDataFrame([], "doc_id long"))
     assert {r["doc_id"]: r["kept"] for r in quality.rate(docs, ratios).collect()} == {1: True, 2: False}
     assert quality.rate(documents([]), ratios).count() == 0
+
+
+def test_large_groups_of_clean_near_copies_stay(spark, documents):
+    # Made up for the test: prose of few words, and near copies of one text without any label.
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choices("abcdefghiklmnoprstuvwy", k=draw.randint(3, 9))) for _ in range(60)]
+    prose = lambda n: draw.choices(vocabulary, k=n)
+    texts = [" ".join(prose(80)) for _ in range(800)]
+    first = prose(80)
+    for _ in range(400):
+        copy = list(first)
+        copy[draw.randrange(80)] = draw.choice(vocabulary)
+        texts.append(" ".join(copy))
+    texts += [" ".join(first)] * 2
+    docs = documents([*enumerate(texts)])
+    ratios = quality.fit_log_ratios(docs, spark.range(400).withColumnRenamed("id", "doc_id"))
+    kept = {r["doc_id"] for r in quality.rate(docs, ratios).where("kept").collect()}
+    assert kept == set(range(len(texts)))
+
+
+def test_near_copies_weigh_as_one_document_at_every_size(spark, documents):
+    # Made up for the test, in three scripts.
+    draw = random.Random(7)
+    for letters in ("abcdefghiklmnoprstuvwy", "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзиклмнопрстуфхцчшыя"):
+        word = lambda: "".join(draw.choices(letters, k=draw.randint(3, 9)))
+        first = [word() for _ in range(100)]
+        for n in (2, 30, 1500):
+            copies = [" ".join([*first[:k], word(), *first[k + 1 :]]) for k in draw.choices(range(100), k=n)]
+            others = [" ".join(word() for _ in range(100)) for _ in range(20)]
+            docs = documents([*enumerate(copies + others)]).selectExpr("text", "doc_id AS _key")
+            weights = {r["_key"]: r["weight"] for r in quality.copy_weights(docs).collect()}
+            assert weights.keys() == set(range(n))
+            assert 0.9 < sum(weights.values()) < 1.5
