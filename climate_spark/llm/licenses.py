@@ -85,11 +85,152 @@ Zlib | zlib | zlib license
 ZPL-2.1 | zope | zope public license
 """
 
+# Label | keyword | other ways to name a license: abbreviations, names without a version, variants
+MENTIONS = r"""
+gpl-3.0 | gplv3 | gplv3( or later)?
+gpl-2.0 | gplv2 | gplv2( or later)?
+gpl-3.0 | gpl | gpl (version )?(v ?)?3( 0)?
+gpl-2.0 | gpl | gpl (version )?(v ?)?2( 0)?
+gpl | gpl | (gnu )?gpl
+gpl | gnu | gnu general public licen[cs]e
+gpl | gnu | gnu public licen[cs]e
+lgpl-3.0 | lgplv3 | lgplv3( or later)?
+lgpl-2.1 | lgplv2 | lgplv2( 1)?( or later)?
+lgpl-3.0 | lgpl | lgpl (version )?(v ?)?3( 0)?
+lgpl-2.1 | lgpl | lgpl (version )?(v ?)?2 1
+lgpl-2.0 | lgpl | lgpl (version )?(v ?)?2( 0)?
+lgpl | lgpl | (gnu )?lgpl
+lgpl | lesser | (gnu )?lesser general public licen[cs]e
+lgpl-2.0 | library | gnu library general public licen[cs]e
+agpl-3.0 | agplv3 | agplv3( or later)?
+agpl-3.0 | agpl | agpl (version )?(v ?)?3( 0)?
+agpl | agpl | (gnu )?agpl
+agpl | affero | (gnu )?affero general public licen[cs]e
+gfdl | gfdl | (gnu )?gfdl
+gfdl-1.2 | documentation | gnu free documentation license version 1 2
+apache-2.0 | apache | apache (version )?(v ?)?2( 0)?
+apache-2.0 | apache2 | apache2( licen[cs]ed?)?
+apache-2.0 | apachev2 | apachev2
+apache-2.0 | asl | asl 2 0
+apache | apache | apache( software| public)? licen[cs]e
+apache | apache | apache licensed
+apache-1.0 | apache | apache( software)? license( version| v)? 1 0
+mit | mit | mit licen[cs]ed
+mit | mit | mit licence
+mit | mit | mit x11( license)?
+mit | mit | mit style licen[cs]e
+mit | mit | licen[cs]e mit
+mit | mit | (under|uses) (the )?mit( terms)?
+mit | expat | expat licen[cs]e
+bsd | bsd | bsd licen[cs]ed?
+bsd | bsd | bsd style( licen[cs]e)?
+bsd | berkeley | berkeley software distribution licen[cs]e
+bsd | bsd | licen[cs]e bsd
+bsd-2-clause | bsd | bsd (2|two) clause( licen[cs]e)?
+bsd-3-clause | bsd | bsd (3|three) clause( licen[cs]e)?
+bsd-4-clause | bsd | bsd (4|four) clause( licen[cs]e)?
+bsd-4-clause | bsd | (original|old|4 clause|four clause) bsd licen[cs]e
+0bsd | 0bsd | 0bsd
+0bsd | bsd | (zero clause|0 clause) bsd( licen[cs]e)?
+isc | isc | isc licen[cs]ed
+isc | internet | internet (systems|software) consortium licen[cs]e
+mpl-2.0 | mpl | mpl (version )?(v ?)?2( 0)?
+mpl-1.1 | mpl | mpl (version )?(v ?)?1 1
+mpl-2.0 | mplv2 | mplv2( 0)?
+mpl | mozilla | mozilla public licen[cs]e
+epl-2.0 | epl | epl (version )?(v ?)?2( 0)?
+epl-1.0 | epl | epl (version )?(v ?)?1( 0)?
+epl | eclipse | eclipse public licen[cs]e
+edl-1.0 | eclipse | eclipse distribution licen[cs]e
+cddl-1.0 | cddl | cddl( (version )?(v ?)?1( 0)?)?
+cddl-1.1 | cddl | cddl (version )?(v ?)?1 1
+eupl-1.2 | eupl | eupl (version )?(v ?)?1 2
+eupl-1.1 | eupl | eupl (version )?(v ?)?1 1
+eupl | eupl | eupl
+cc0-1.0 | zero | (creative commons|cc) zero
+cc-by-4.0 | cc | cc by (v ?)?4 0( international)?
+cc-by-3.0 | cc | cc by (v ?)?3 0( unported)?
+cc-by-2.5 | cc | cc by (v ?)?2 5
+cc-by-2.0 | cc | cc by (v ?)?2 0
+cc-by-sa-4.0 | cc | cc by sa (v ?)?4 0( international)?
+cc-by-sa-3.0 | cc | cc by sa (v ?)?3 0( unported)?
+cc-by-sa-2.5 | cc | cc by sa (v ?)?2 5
+cc-by-sa-2.0 | cc | cc by sa (v ?)?2 0
+cc-by-sa | cc | cc by sa
+cc-by-nc-4.0 | cc | cc by nc (v ?)?4 0( international)?
+cc-by-nc-3.0 | cc | cc by nc (v ?)?3 0( unported)?
+cc-by-nc-2.0 | cc | cc by nc (v ?)?2 0
+cc-by-nc | cc | cc by nc
+cc-by-nd-4.0 | cc | cc by nd (v ?)?4 0( international)?
+cc-by-nd-3.0 | cc | cc by nd (v ?)?3 0( unported)?
+cc-by-nd | cc | cc by nd
+cc-by-nc-sa-4.0 | cc | cc by nc sa (v ?)?4 0( international)?
+cc-by-nc-sa-3.0 | cc | cc by nc sa (v ?)?3 0( unported)?
+cc-by-nc-sa | cc | cc by nc sa
+cc-by-nc-nd-4.0 | cc | cc by nc nd (v ?)?4 0( international)?
+cc-by-nc-nd-3.0 | cc | cc by nc nd (v ?)?3 0( unported)?
+cc-by-nc-nd | cc | cc by nc nd
+cc-by | commons | creative commons attribution( licen[cs]e)?
+cc-by-sa | commons | creative commons attribution share ?alike( licen[cs]e)?
+cc-by-nc | commons | creative commons attribution non ?commercial( licen[cs]e)?
+cc-by-nd | commons | creative commons attribution no ?deriv(ative)?s( licen[cs]e)?
+cc-by-nc-sa | commons | creative commons attribution non ?commercial share ?alike( licen[cs]e)?
+cc-by-nc-nd | commons | creative commons attribution non ?commercial no ?deriv(ative)?s( licen[cs]e)?
+cc-by-nc-nd-4.0 | commons | creative commons attribution non ?commercial no ?deriv(ative)?s 4 0
+cc | commons | creative commons licen[cs]ed?
+artistic | artistic | artistic licen[cs]e
+artistic-1.0 | artistic | artistic license( version)? 1 0
+artistic-1.0-perl | perl | same terms as perl( itself)?
+bsl-1.0 | boost | boost licen[cs]e
+busl-1.1 | business | business source licen[cs]e( 1 1)?
+sspl-1.0 | sspl | sspl( (v ?)?1( 0)?)?
+sspl-1.0 | server | server side public licen[cs]e
+elastic-2.0 | elastic | elastic licen[cs]e( 2 0)?
+zlib | zlib | zlib libpng licen[cs]e
+libpng-2.0 | libpng | libpng licen[cs]e
+ijg | jpeg | independent jpeg group licen[cs]e
+ftl | freetype | freetype (project )?licen[cs]e
+ofl-1.1 | ofl | (sil )?ofl( 1 1)?
+odbl-1.0 | odbl | odbl( (v ?)?1 0)?
+odc-by-1.0 | data | open data commons attribution licen[cs]e
+pddl-1.0 | dedication | (open data commons )?public domain dedication and licen[cs]e
+ogl-uk-3.0 | government | open government licen[cs]e( v3 0)?
+etalab-2.0 | etalab | etalab( open)? licen[cs]e
+cdla-permissive-2.0 | permissive | community data license agreement permissive( 2 0)?
+openrail | openrail | (creativeml |bigscience )?openrail( m)?
+llama | llama | llama( 2| 3)? community license( agreement)?
+afl-3.0 | academic | academic free licen[cs]e( (version )?(v ?)?3 0)?
+apsl-2.0 | apple | apple public source licen[cs]e
+ipl-1.0 | ibm | ibm public licen[cs]e
+npl-1.1 | netscape | netscape public licen[cs]e
+spl-1.0 | sun | sun public licen[cs]e
+sissl | sun | sun industry standards source licen[cs]e
+intel | intel | intel open source licen[cs]e
+nasa-1.3 | nasa | nasa open source agreement
+rpl-1.5 | reciprocal | reciprocal public licen[cs]e
+cpal-1.0 | attribution | common public attribution licen[cs]e
+sleepycat | sleepycat | sleepycat licen[cs]e
+tcl | tcl | tcl tk licen[cs]e
+curl | curl | curl licen[cs]e
+unicode-3.0 | unicode | unicode licen[cs]e( agreement)?( v3)?
+hpnd | historical | historical permission notice and disclaimer
+beerware | beerware | beerware( licen[cs]e)?
+beerware | beer | beer ware licen[cs]e
+json | json | json licen[cs]e
+wtfpl | wtfpl | wtfpl
+unlicense | unlicense | unlicense
+public-domain | domain | (in|into|to) the public domain
+public-domain | domain | public domain software
+osl-3.0 | osl | osl 3 0
+parity-7.0.0 | parity | parity public licen[cs]e
+polyform-noncommercial-1.0.0 | polyform | polyform noncommercial licen[cs]e
+"""
+
 # Label | keyword | wording of notices and license texts
 WORDINGS = r"""
 MIT | granted | permission is hereby granted free of charge to any person obtaining a copy
 MIT | noninfringement | fitness for a particular purpose and noninfringement in no event shall the authors
-ISC | hereby | permission to use copy modify and or distribute this software for any purpose
+ISC | distribute | permission to use copy modify and or distribute this software for any purpose
 BSD-2-Clause | redistribution | redistribution and use in source and binary forms with or without modification are permitted
 BSD-3-Clause | endorse | neither the name of .{1,80} may be used to endorse or promote products
 Apache-2.0 | apache | licensed under the apache license version 2 0 the license
@@ -107,6 +248,37 @@ OFL-1.1 | font | this font software is licensed under the sil open font license
 CC0-1.0 | waived | has waived all copyright and related or neighboring rights
 CC-BY-4.0 | creativecommons | creativecommons org licenses by 4 0
 CC-BY-SA-4.0 | creativecommons | creativecommons org licenses by sa 4 0
+MIT | substantial | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+GPL-3.0 | copyleft | the gnu general public license is a free copyleft license for software and other kinds of works
+GPL | redistribute | you can redistribute it and or modify it under the terms of the gnu general public license
+LGPL | redistribute | you can redistribute it and or modify it under the terms of the gnu lesser general public license
+GPL | gnu | you should have received a copy of the gnu general public license
+LGPL | lesser | you should have received a copy of the gnu lesser general public license
+AGPL-3.0 | affero | you should have received a copy of the gnu affero general public license
+Apache-2.0 | warranties | distributed on an as is basis without warranties or conditions of any kind
+Apache-2.0 | asf | licensed to the apache software foundation asf under one or more contributor license agreements
+BSD | redistributions | redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+BSD | redistributions | redistributions in binary form must reproduce the above copyright notice
+BSD-4-Clause | advertising | all advertising materials mentioning features or use of this software must display
+BSD | bsd | use of this source code is governed by a bsd style license
+MIT | mit | use of this source code is governed by an mit style license
+MPL-2.0 | mozilla | you can obtain one at https? mozilla org mpl 2 0
+MPL-1.1 | mozilla | the contents of this file are subject to the mozilla public license version 1 1
+CDDL-1.0 | cddl | subject to the terms of the common development and distribution license .{0,40}cddl
+BSL-1.0 | boost | https? www boost org license 1 0 txt
+Zlib | altered | altered source versions must be plainly marked as such
+CC0-1.0 | creativecommons | creativecommons org publicdomain zero 1 0
+CC-BY-3.0 | creativecommons | creativecommons org licenses by 3 0
+CC-BY-SA-3.0 | creativecommons | creativecommons org licenses by sa 3 0
+CC-BY-NC-4.0 | creativecommons | creativecommons org licenses by nc 4 0
+CC-BY-ND-4.0 | creativecommons | creativecommons org licenses by nd 4 0
+CC-BY-NC-SA-4.0 | creativecommons | creativecommons org licenses by nc sa 4 0
+CC-BY-NC-ND-4.0 | creativecommons | creativecommons org licenses by nc nd 4 0
+GPL-3.0 | gnu | gnu org licenses gpl 3 0
+GPL-2.0 | gnu | gnu org licenses( old licenses)? gpl 2 0
+LGPL-3.0 | gnu | gnu org licenses lgpl 3 0
+AGPL-3.0 | gnu | gnu org licenses agpl 3 0
+Unlicense | unlicense | for more information please refer to https? unlicense org
 proprietary | reserved | all rights reserved( no part of .{1,80} may be reproduced)?
 """
 
@@ -126,6 +298,8 @@ def signature_rules() -> list[dict]:
         add(name, keyword, 90, f"(licensed|released|distributed|available|published) under (the )?(terms of )?(the )?{words}")
         add(name, keyword, 80, words)
         add(name, "licenses", 70, f"(opensource|spdx) org licenses {tag}")
+    for label, keyword, words in _rows(MENTIONS):
+        add(label, keyword, 60, words)
     for label, keyword, words in _rows(WORDINGS):
         add(label, keyword, 95 if label != "proprietary" else 40, words)
     for words, label in PHRASES.items():
