@@ -23,6 +23,9 @@ from climate_spark.sources.tables import read_table
 
 TOP = 300
 UNKNOWN = "und"
+# Below this score a text fits no profile.  Clean texts of a learned language reach 0.44 from five words on; most
+# texts in other languages stay below 0.33, and so do dumps of a few hundred characters.
+LEAST_SCORE = 0.35
 # A key holds three letters of 16 bits and the n-gram's length; the text's number stands above it.
 _TEXT_BIT = np.int64(50)
 

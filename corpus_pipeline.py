@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spark.llm.exact_duplicates import without_duplicates
-from climate_spark.llm.languages import UNKNOWN, fit_profiles, identify
+from climate_spark.llm.languages import LEAST_SCORE, fit_profiles, identify
 from climate_spark.llm.near_duplicates import near_duplicates
 from climate_spark.llm.packing import pack
 from climate_spark.llm.quality import fit_log_ratios, rate, trusted_ids
@@ -22,9 +22,15 @@ from climate_spark.sources.tables import read_table
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
-    told = identify(docs.select("text", F.struct("*").alias("doc")), fit_profiles(docs))
-    return told.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    """Drop null texts, texts without letters and those that fit none of the languages in the table.
+
+    Where no document names its language, every text with letters stays.
+    """
+    profiles = fit_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = identify(docs.select("text", F.struct("*").alias("doc")), profiles)
+    return told.where(F.col("score") >= LEAST_SCORE).select("doc.*")
 
 
 def of_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
