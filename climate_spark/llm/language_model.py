@@ -1,13 +1,13 @@
-"""Scoring texts with a bigram model of the corpus, kept in tries that tasks share out among them.
+"""Scoring texts with a trigram model of the corpus, kept in tries that tasks share out among them.
 
-Documents are dealt into blocks.  A block sends each distinct word and pair of
-words once to the shard that owns it, with its count in training texts.  A shard
-adds up the counts of all blocks, builds the trie of its pairs and answers every
+Documents are dealt into blocks.  A block sends each distinct word, pair and triple
+of words once to the shard that owns it, with its count in training texts.  A shard
+adds up the counts of all blocks, builds the trie of its pairs and triples and answers every
 block.  The block then scores its documents.  No task holds the whole model, and
 a context with a large part of all pairs is spread over several shards.
 
-A word's probability mixes the share of its count after the word before it with
-its own discounted share; unseen words get what discounting takes away.
+A word's probability mixes the share of its count after the two words before it,
+that after the one word before it and its own discounted share; unseen words get what discounting takes away.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Grams:
-    """Distinct words and pairs of a block with their training counts, in the order in which shards get them."""
+    """Distinct words, pairs and triples of a block with their training counts, in the order in which shards get them."""
 
     def __init__(self, table: pa.Table, shards: int, hot: tuple[np.ndarray, np.ndarray]):
         texts = table.column("text").combine_chunks()
@@ -67,7 +67,18 @@ class _Grams:
         before = np.concatenate([[np.searchsorted(self.word, END)], self.word_of[:-1]]) if len(self.token) else self.word_of
         pair, self.pair_of = np.unique((before.astype(np.int64) << 32) | self.word_of, return_inverse=True)
         self.pair_count = np.bincount(self.pair_of, trained, len(pair)).astype(np.uint32)
-        self.context, successor = self.word[pair >> 32], self.word[pair & 0xFFFFFFFF]
+        self.pairs = len(pair)
+
+        # What is before a text's first word counts as END, for both words of the context.
+        last, earlier = (np.concatenate([np.full(k, END), self.token])[: len(self.token)] for k in (1, 2))
+        earlier[self.begin[:-1]] = END
+        two, two_of = np.unique(words.mix(words.mix(earlier) + last), return_inverse=True)
+        triple, self.triple_of = np.unique((two_of.astype(np.int64) << 32) | self.word_of, return_inverse=True)
+        self.triple_of += self.pairs
+        self.pair_count = np.concatenate([self.pair_count, np.bincount(self.triple_of - self.pairs, trained, len(triple)).astype(np.uint32)])
+        # From here on triples stand behind the pairs, as successors of two words.
+        self.context = np.concatenate([self.word[pair >> 32], two[triple >> 32]])
+        successor = self.word[np.concatenate([pair, triple]) & 0xFFFFFFFF]
         self.successor = (successor >> np.uint64(32)).astype(np.uint32)
         # Successors of a frequent context are dealt to several shards.
         at = np.minimum(np.searchsorted(hot[0], self.context), max(len(hot[0]) - 1, 0))
@@ -133,7 +144,12 @@ def _answer(hot: tuple[np.ndarray, np.ndarray]):
             codes = [trie.look_up(c, s).tobytes() for c, s in zip(contexts, successors)]
             del trie
         counts = [total[np.searchsorted(word, w)].tobytes() for w in asked]
-        return pa.table({"block": table.column("block"), "shard": table.column("shard"), "counts": pa.array(counts, pa.binary()), "codes": pa.array(codes, pa.binary())})
+        own = np.append(np.rint(_own_weight(after) * 65535), 65535).astype(np.uint16)  # the last one for contexts never seen
+        weights = []
+        for c in contexts:
+            at = np.searchsorted(context, c)
+            weights.append(own[np.where(np.append(context, 0)[at] == c, at, len(context))].tobytes())
+        return pa.table({"block": table.column("block"), "shard": table.column("shard"), "counts": pa.array(counts, pa.binary()), "codes": pa.array(codes, pa.binary()), "weights": pa.array(weights, pa.binary())})
 
     return run
 
@@ -144,15 +160,19 @@ def _score(shards: int, hot: tuple[np.ndarray, np.ndarray], n: int, distinct: in
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         grams = _Grams(table, shards, hot)
         count, code = np.zeros(len(grams.word), np.int64), np.zeros(len(grams.context), np.uint16)
-        got = {s: (c, p) for s, c, p in zip(*(answers.column(x).to_pylist() for x in ("shard", "counts", "codes")))}
+        after = np.zeros(len(grams.context), np.uint16)
+        got = {s: x for s, *x in zip(*(answers.column(x).to_pylist() for x in ("shard", "counts", "codes", "weights")))}
         for shard, w, p in grams.parts():
             count[w], code[p] = np.frombuffer(got[shard][0], np.int64), np.frombuffer(got[shard][1], np.uint16)
+            after[p] = np.frombuffer(got[shard][2], np.uint16)
 
         own = np.where(count > 0, count - discount, discount * distinct) / n if n else np.ones(len(count))
-        before = count[np.searchsorted(grams.word, grams.context)]
+        before = count[np.searchsorted(grams.word, grams.context[: grams.pairs])]
         weight = np.where(before > 0, _own_weight(before), 1.0)
         token = grams.word_of
-        log = np.log10(probability(code)[grams.pair_of] + weight[grams.pair_of] * own[token])
+        share = probability(code)
+        after_one = share[grams.pair_of] + weight[grams.pair_of] * own[token]
+        log = np.log10(share[grams.triple_of] + after[grams.triple_of] / 65535 * after_one)
         base = np.log10((count + 0.5) / (n + 0.5 * (distinct + 1)))[token]
         add = lambda x: np.add.reduceat(x, grams.begin[:-1])
         return pa.table({
@@ -190,7 +210,7 @@ def score_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(shards)))
     asked = blocks.groupBy("block").applyInArrow(
         _ask(shards, hot), "block long, shard long, words binary, word_counts binary, contexts binary, successors binary, pair_counts binary")
-    answers = asked.groupBy("shard").applyInArrow(_answer(hot), "block long, shard long, counts binary, codes binary")
+    answers = asked.groupBy("shard").applyInArrow(_answer(hot), "block long, shard long, counts binary, codes binary, weights binary")
     scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score(shards, hot, n or 0, distinct, once), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scores.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n or 0).cast("long").alias("train_tokens"), "base_score", "score")

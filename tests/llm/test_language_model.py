@@ -33,16 +33,23 @@ def test_scores_equal_the_formula(spark, monkeypatch):
     texts += [None, "", " \n", "unheard of words", "x" * 30000]
     docs = [(i, t, i % 5 != 1) for i, t in enumerate(texts)] + [(None, "the cat", None)]
     token = lambda t: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [""]
-    one, two = Counter(), Counter()
+    one, two, three, context = Counter(), Counter(), Counter(), Counter()
     for _, t, trained in docs:
         if trained:
             own = token(t)
             one.update(own)
             two.update(zip([""] + own, own))
+            three.update(zip(["", ""] + own, [""] + own, own))
+            context.update(zip(["", ""] + own, [""] + own[:-1]))
     n, v = sum(one.values()), len(one)
     d = min(sum(c == 1 for c in one.values()) / v, 0.9)
 
-    def model(a, b):
+    def model(before, a, b):
+        c = context[before, a]
+        w = 1 / (1 + c ** 0.1) if c else 1
+        return w * after_one(a, b) + ((1 - w) * three[before, a, b] / c if c else 0)
+
+    def after_one(a, b):
         own = (one[b] - d if one[b] else d * v) / n
         w = 1 / (1 + one[a] ** 0.1) if one[a] else 1
         return w * own + ((1 - w) * two[a, b] / one[a] if one[a] else 0)
@@ -53,7 +60,7 @@ def test_scores_equal_the_formula(spark, monkeypatch):
         own, r = token(t), got[i]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(one[w] > 0 for w in own), n)
         assert math.isclose(r["base_score"], sum(math.log10((one[w] + 0.5) / (n + 0.5 * (v + 1))) for w in own), rel_tol=1e-9)
-        assert abs(r["score"] - sum(math.log10(model(a, b)) for a, b in zip([""] + own, own))) < 2e-4 * len(own)
+        assert abs(r["score"] - sum(math.log10(model(*x)) for x in zip(["", ""] + own, [""] + own, own))) < 2e-4 * len(own)
 
 
 def test_an_empty_table_and_one_without_training_texts(documents):
