@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climate_spark.functions import calendar as cal
@@ -53,11 +53,20 @@ def daily_table(readings: DataFrame) -> DataFrame:
     )
 
 
-def sorted_daily_table(readings: DataFrame, order_by: str = "day", ascending: bool = True) -> DataFrame:
-    """The daily table sorted on any of its columns, as the sortable table shows it."""
-    t = daily_table(readings)
-    key = F.col(order_by).asc_nulls_last() if ascending else F.col(order_by).desc_nulls_last()
-    return t.orderBy(key, "room_id", "day")
+# Columns that the sortable daily table can be ordered by.
+SORT_COLUMNS = ("day", "temp_min", "temp_max", "temp_mean", "rh_min", "rh_max", "rh_mean")
+
+
+def sorted_daily_table(daily: DataFrame, columns=SORT_COLUMNS) -> DataFrame:
+    """The daily table numbered per room in the order of every column, smallest first, so any page can be read directly.
+
+    ``position`` counts from 0; days with equal values are in order of day.  A
+    room has one row a day, so time alone bounds what one window sorts.
+    """
+    keys = F.array(*[F.struct(F.lit(c).alias("sort_by"), (F.datediff("day", F.lit("1970-01-01")) if c == "day" else F.col(c)).cast("double").alias("_key")) for c in columns])
+    order = Window.partitionBy("room_id", "sort_by").orderBy("_key", "day")
+    place = (F.row_number().over(order) - 1).cast("long").alias("position")
+    return daily.select("*", F.inline(keys)).select("room_id", "sort_by", place, *[c for c in daily.columns if c != "room_id"])
 
 
 def select_series(hourly: DataFrame, measures=None) -> DataFrame:

@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climate_spark.operators import airing, comfort, detail, extremes, monitoring, positions, profiles, quantiles, rollups, sections
+from climate_spark.operators import (
+    airing,
+    comfort,
+    completion,
+    detail,
+    extremes,
+    monitoring,
+    positions,
+    profiles,
+    quantiles,
+    rollups,
+    sections,
+    trends,
+)
 from climate_spark.session import new_run_dir
 from climate_spark.sources import feed
 from climate_spark.sources.tables import read_table, write_table
@@ -180,3 +193,46 @@ def discomfort_spells(spark, tables_dir):
 
 def indoor_outdoor_hours(spark, tables_dir):
     return airing.indoor_outdoor_hours(hourly_rollup(spark, tables_dir), read_table(spark, tables_dir, "rooms"))
+
+
+def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid messages, one row each, with device and arrival time."""
+    return feed.clean_readings(feed_table(spark, tables_dir))
+
+
+def rolling_day_climate(spark, tables_dir):
+    return trends.rolling_climate(clean_rows(spark, tables_dir))
+
+
+def peak_keeping_curves(spark, tables_dir):
+    return trends.peak_curves(clean_rows(spark, tables_dir))
+
+
+def time_weighted_comfort(spark, tables_dir):
+    return trends.time_weighted_comfort(clean_rows(spark, tables_dir))
+
+
+def outdoor_at_reading(spark, tables_dir):
+    return airing.outdoor_at_reading(clean_rows(spark, tables_dir), read_table(spark, tables_dir, "rooms"))
+
+
+def spells_with_outages(spark, tables_dir):
+    return airing.spells_with_outages(discomfort_spells(spark, tables_dir), feed_outages(spark, tables_dir))
+
+
+def sorted_daily_table(spark, tables_dir):
+    return rollups.sorted_daily_table(daily_table(spark, tables_dir))
+
+
+def period_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one summary per room and day; answer every longer period from that table."""
+    out = f"{new_run_dir(spark, 'period_quantiles')}/summaries"
+    write_table(quantiles.daily_summaries(readings(spark, tables_dir)), out)
+    return quantiles.period_quantiles(spark.read.parquet(out))
+
+
+def complete_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean readings with their missing moisture measures filled in."""
+    out = new_run_dir(spark, "complete_readings")
+    write_table(completion.complete_readings(clean_rows(spark, tables_dir)), out)
+    return spark.read.parquet(out)

@@ -8,6 +8,7 @@ from climate_spark.plans.sql_text import (
     comfort,
     detail,
     dmy,
+    half_even,
     heat_day,
     heat_month,
     hourly,
@@ -257,3 +258,63 @@ SELECT room_id, hour_ts, temp, abs_hum, coalesce(n, 0) AS outdoor_rooms, t AS ou
        round(temp - t, 2) AS temp_diff, round(abs_hum - a, 2) AS abs_hum_diff
 FROM p LEFT JOIN o USING (site, hour_ts) WHERE kind <> 'outdoor'
 """
+ROLLING_DAY_CLIMATE_SQL = _W + f"""
+, w AS (SELECT msg_id, room_id, ts, count(*) OVER d AS n, min(temp) OVER d AS temp_min, max(temp) OVER d AS temp_max,
+               min(rh) OVER d AS rh_min, max(rh) OVER d AS rh_max,
+               sum(CAST(round(temp * 10) AS HUGEINT)) OVER d AS t, sum(CAST(round(rh * 10) AS HUGEINT)) OVER d AS h
+        FROM feed
+        WINDOW d AS (PARTITION BY room_id ORDER BY ts RANGE BETWEEN INTERVAL '23:59:59.999999' PRECEDING AND CURRENT ROW))
+SELECT *, CAST({half_even('t * 10', 'n')} AS DOUBLE) / 100 AS temp_mean, CAST({half_even('h', 'n')} AS DOUBLE) / 10 AS rh_mean FROM w
+"""
+PEAK_KEEPING_CURVES_SQL = _W + """
+, s AS (SELECT msg_id, room_id, CAST(ts AS DATE) AS day, ts, unnest([{'measure': 'temp', 'value': temp}, {'measure': 'rh', 'value': rh}], recursive := true),
+               time_bucket(INTERVAL 20 MINUTE, ts) AS slot FROM feed)
+SELECT measure, msg_id, room_id, day, ts, value FROM s
+QUALIFY 1 IN (row_number() OVER (PARTITION BY measure, room_id, slot ORDER BY ts, msg_id),
+              row_number() OVER (PARTITION BY measure, room_id, slot ORDER BY ts DESC, msg_id DESC),
+              row_number() OVER (PARTITION BY measure, room_id, slot ORDER BY value, ts, msg_id),
+              row_number() OVER (PARTITION BY measure, room_id, slot ORDER BY value DESC, ts, msg_id))
+"""
+TIME_WEIGHTED_COMFORT_SQL = _W + """
+, n AS (SELECT *, least(coalesce(lead(ts) OVER (PARTITION BY room_id, device ORDER BY ts, msg_id), TIMESTAMP '9999-01-01'), ts + INTERVAL 1 HOUR) AS until FROM feed),
+p AS (SELECT room_id, temp, rh, date_trunc('hour', ts) AS hour_ts, epoch(least(until, date_trunc('hour', ts) + INTERVAL 1 HOUR) - ts) AS held FROM n
+      UNION ALL
+      SELECT room_id, temp, rh, date_trunc('hour', ts) + INTERVAL 1 HOUR, epoch(until - date_trunc('hour', ts) - INTERVAL 1 HOUR) FROM n)
+SELECT room_id, hour_ts, sum(held) AS seconds, sum(CASE WHEN temp BETWEEN 18 AND 24 THEN held ELSE 0 END) AS temp_seconds,
+       sum(CASE WHEN rh BETWEEN 40 AND 60 THEN held ELSE 0 END) AS rh_seconds,
+       sum(CASE WHEN temp BETWEEN 18 AND 24 AND rh BETWEEN 40 AND 60 THEN held ELSE 0 END) AS both_seconds,
+       sum(temp * held) / sum(held) AS temp_mean, sum(rh * held) / sum(held) AS rh_mean
+FROM p WHERE held > 0 GROUP BY ALL
+"""
+OUTDOOR_AT_READING_SQL = _W + """
+, p AS (SELECT feed.*, site, kind FROM feed JOIN rooms USING (room_id)),
+o AS (SELECT * FROM p WHERE kind = 'outdoor' QUALIFY row_number() OVER (PARTITION BY site, ts ORDER BY msg_id DESC) = 1)
+SELECT i.msg_id, i.room_id, i.ts, i.temp, i.rh, i.abs_hum, o.msg_id AS outdoor_msg_id, o.ts AS outdoor_ts, o.temp AS outdoor_temp,
+       o.rh AS outdoor_rh, o.abs_hum AS outdoor_abs_hum
+FROM (SELECT i.*, b.ts AS near FROM (FROM p WHERE kind <> 'outdoor') i ASOF LEFT JOIN o b ON i.site = b.site AND i.ts >= b.ts) i
+LEFT JOIN o ON o.site = i.site AND o.ts = i.near AND i.ts - i.near <= INTERVAL 10 MINUTE
+"""
+SPELLS_WITH_OUTAGES_SQL = f"""
+SELECT s.room_id, start_hour, end_hour, device, gap_start, gap_end,
+       CAST(epoch(least(end_hour + INTERVAL 1 HOUR, gap_end) - greatest(start_hour, gap_start)) AS DOUBLE) AS overlap_seconds,
+       gap_start < start_hour AS open_start, gap_end > end_hour + INTERVAL 1 HOUR AS open_end
+FROM ({DISCOMFORT_SPELLS_SQL}) s JOIN ({FEED_OUTAGES_SQL}) o
+  ON s.room_id = o.room_id AND gap_start < end_hour + INTERVAL 1 HOUR AND gap_end > start_hour
+"""
+SORTED_DAILY_TABLE_SQL = f"""
+WITH d AS ({DAILY_TABLE_SQL}),
+s AS (SELECT d.*, k.sort_by, CASE k.sort_by WHEN 'day' THEN epoch(day) WHEN 'temp_min' THEN temp_min WHEN 'temp_max' THEN temp_max
+             WHEN 'temp_mean' THEN temp_mean WHEN 'rh_min' THEN rh_min WHEN 'rh_max' THEN rh_max ELSE rh_mean END AS key
+      FROM d, (VALUES ('day'), ('temp_min'), ('temp_max'), ('temp_mean'), ('rh_min'), ('rh_max'), ('rh_mean')) k(sort_by))
+SELECT *, row_number() OVER (PARTITION BY room_id, sort_by ORDER BY key, day) - 1 AS position FROM s
+"""
+COMPLETE_READINGS_SQL = _W + """
+, s AS (SELECT *, 6.112 * exp(17.62 * temp / (243.12 + temp)) AS s FROM feed),
+g AS (SELECT *, s * rh / 100 AS e, CASE WHEN rh > 0 THEN ln(s * rh / 100 / 6.112) END AS g FROM s WHERE temp BETWEEN -100 AND 100 AND rh BETWEEN 0 AND 100),
+c AS (SELECT msg_id, CAST(round_even(243.12 * g / (17.62 - g), 2) AS DOUBLE) AS d, CAST(round_even((s - e) / 10, 3) AS DOUBLE) AS v,
+             CAST(round_even(216.7 * e / (273.15 + temp), 2) AS DOUBLE) AS a FROM g)
+SELECT msg_id, room_id, device, ts, temp, rh, coalesce(dpt, d) AS dpt, coalesce(vpd, v) AS vpd, coalesce(abs_hum, a) AS abs_hum,
+       list_filter([CASE WHEN dpt IS NULL AND d IS NOT NULL THEN 'dpt' END, CASE WHEN vpd IS NULL AND v IS NOT NULL THEN 'vpd' END,
+                    CASE WHEN abs_hum IS NULL AND a IS NOT NULL THEN 'abs_hum' END], lambda x: x IS NOT NULL) AS filled
+FROM feed LEFT JOIN c USING (msg_id)
+"""

@@ -11,14 +11,11 @@ from __future__ import annotations
 # Valid feed messages, one row each, NaN optional measures as null.
 FEED_READINGS = """
 feed AS (
-  SELECT msg_id, any_value(room_id) AS room_id, any_value(device) AS device, any_value(ts) AS ts,
-         min(received_at) AS received_at, any_value(temp) AS temp, any_value(rh) AS rh,
-         any_value(CASE WHEN isnan(dpt) THEN NULL ELSE dpt END) AS dpt,
-         any_value(CASE WHEN isnan(vpd) THEN NULL ELSE vpd END) AS vpd,
-         any_value(CASE WHEN isnan(abs_hum) THEN NULL ELSE abs_hum END) AS abs_hum
+  SELECT msg_id, room_id, device, ts, received_at, temp, rh, CASE WHEN isnan(dpt) THEN NULL ELSE dpt END AS dpt,
+         CASE WHEN isnan(vpd) THEN NULL ELSE vpd END AS vpd, CASE WHEN isnan(abs_hum) THEN NULL ELSE abs_hum END AS abs_hum
   FROM sensor_readings
   WHERE ts IS NOT NULL AND temp IS NOT NULL AND rh IS NOT NULL AND NOT isnan(temp) AND NOT isnan(rh)
-  GROUP BY msg_id
+  QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY received_at) = 1
 ),
 r AS (SELECT room_id, msg_id AS seq, ts, temp, rh, dpt, vpd, abs_hum FROM feed)
 """

@@ -1,7 +1,6 @@
 """The typed device feed: validation, de-duplication and reject counts.
 
-The feed repeats messages: a copy carries the same values and only a later
-``received_at``.  A reading is valid when it has a time, a temperature and a
+The feed repeats messages, and a copy can lack a value that another one has.  A reading is valid when it has a time, a temperature and a
 humidity that are not NaN.  Optional measures with NaN become null.
 
 De-duplication is a hash aggregation on ``msg_id``: copies collapse map-side
@@ -57,19 +56,19 @@ def valid_rows(feed: DataFrame) -> DataFrame:
 
 
 def clean_readings(feed: DataFrame) -> DataFrame:
-    """One row per valid message with the earliest ``received_at`` of its copies.
+    """One row per message: its valid copy with the earliest ``received_at``, whole.
 
-    A value missing from one copy is taken from another copy of the message.
+    Copies can differ, and nothing is filled in from another one.  Rows equal in
+    ``msg_id`` and ``received_at`` are the same delivery, so choosing column by
+    column still takes one copy, and columns that a job doesn't use aren't read.
     """
     valid = feed.where(is_valid())
+    first = lambda c, name: F.min_by(c, "received_at").alias(name)
+    kept = [c for c in CLEAN_COLUMNS if c not in ("msg_id", "received_at", *OPTIONAL)]
     return valid.groupBy("msg_id").agg(
-        F.any_value("room_id", True).alias("room_id"),
-        F.any_value("device", True).alias("device"),
-        F.any_value("ts", True).alias("ts"),
         F.min("received_at").alias("received_at"),
-        F.any_value("temp", True).alias("temp"),
-        F.any_value("rh", True).alias("rh"),
-        *[F.any_value(_nan_to_null(c), True).alias(c) for c in OPTIONAL],
+        *[first(F.col(c), c) for c in kept],
+        *[first(_nan_to_null(c), c) for c in OPTIONAL],
     ).select(*CLEAN_COLUMNS)
 
 

@@ -70,9 +70,9 @@ def clean_batch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
     """One micro-batch of the clean job: quarantine invalid rows, append new messages.
 
     The readings table is partitioned by the date of ``ts`` and by batch.
-    Copies of a message share ``ts``, so earlier copies can only sit in the
-    partitions of the batch's own dates: the check against messages already
-    written reads those dates alone (a partition filter on ``day``).
+    Copies of a message can differ in ``ts``, so the check against messages
+    already written covers every date, but only the range of the batch's own
+    message ids, which grow with time: other row groups stay unread.
     """
     spark = batch.sparkSession
     batch = batch.persist()
@@ -81,9 +81,8 @@ def clean_batch(batch: DataFrame, epoch_id: int, table_dir: str) -> None:
     seen = _before(_read_or_none(spark, f"{table_dir}/readings"), epoch_id)
     fresh_new = fresh
     if seen is not None:
-        days = [r[0] for r in fresh.select("day").distinct().collect()]
-        seen = seen.where(F.col("day").isin(days)).select("day", "msg_id")
-        fresh_new = fresh.join(seen, ["day", "msg_id"], "left_anti")
+        low, high = fresh.agg(F.min("msg_id"), F.max("msg_id")).first()
+        fresh_new = fresh.join(seen.where(F.col("msg_id").between(low, high)).select("msg_id"), "msg_id", "left_anti")
     (
         fresh_new.withColumn("epoch", F.lit(epoch_id).cast("long"))
         .write.mode("overwrite")
