@@ -59,9 +59,12 @@ def buffers(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarra
     return (_LOWER[own] if lower else own), at - at[0]
 
 
-def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the index of each text's first word (one more entry than texts)."""
-    solid = ~_SPACE[data]
+def words(data: np.ndarray, at: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the index of each text's first word (one more entry than texts).
+
+    ``apart`` tells for each byte whether it parts words.
+    """
+    solid = ~apart[data]
     edge = at[(at > 0) & (at < len(data))]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
