@@ -24,18 +24,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climate_spark.llm import words
-from climate_spark.llm.chunks import ChunkIds
+from climate_spark.llm.chunks import WordIds
 from climate_spark.llm.staging import Staging, small_batches
 from climate_spark.sources.tables import read_table
 
 GROUP_PIECES = 20_000
 # Weights of tokens, documents and attention cost in the norm of the remaining room.
 WEIGHTS = (1.0, 0.001, 0.001)
+# Letters of ASCII, and marks that often end a word.
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = True
+_MARK[[ord(c) for c in ",.;:!?"]] = True
 PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=1)
-def _word_tokenizer(path: str) -> ChunkIds:
+def _word_tokenizer(path: str) -> WordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
     from tokenizers import Tokenizer
 
@@ -51,15 +55,21 @@ def _word_tokenizer(path: str) -> ChunkIds:
             counts.append(np.bincount(np.searchsorted(begin, own, "right") - 1, minlength=len(part)))
         return np.concatenate(ids), np.concatenate(counts)
 
-    return ChunkIds(encode)
+    return WordIds(encode)
 
 
-def token_ids(texts: list[str | None], path: str, end_id: int) -> Iterator[np.ndarray]:
+def token_ids(texts: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
     """Ids of every text by the word tokenizer in ``path``, which drops white space, then ``end_id``."""
-    chunks = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    ids, counts = _word_tokenizer(path)([c for own in chunks for c in own])
-    ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, chunks)])]
-    for a, b in zip(ends.tolist(), ends[1:].tolist()):
+    data, at = words.buffers(texts)
+    starts, ends, first = words.words(data, at)
+    # The tokenizer parts a letter from a mark after it anyway, and words without marks are fewer.
+    marks = np.flatnonzero(_MARK[data[1:]] & _LETTER[data[:-1]]) + 1
+    marks = marks[ends[np.searchsorted(starts, marks) - 1] > marks]  # not those that begin another text
+    first = first + np.searchsorted(marks, at)
+    starts, ends = np.sort(np.concatenate([starts, marks])), np.sort(np.concatenate([ends, marks]))
+    ids, counts = _word_tokenizer(path)(data, starts, ends)
+    cuts = np.concatenate([[0], np.cumsum(counts)])[first]
+    for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
         yield np.append(ids[a:b], np.int32(end_id))
 
 
@@ -68,7 +78,7 @@ def _cut(path: str, end_id: int, size: int):
         for batch in batches:
             for part in words.slices(batch):
                 row, piece, start, length, crc = [], [], [], [], []
-                for k, ids in enumerate(token_ids(part.column("text").to_pylist(), path, end_id)):
+                for k, ids in enumerate(token_ids(part.column("text"), path, end_id)):
                     for n, a in enumerate(range(0, len(ids), size)):
                         own = ids[a : a + size]
                         row.append(k)
@@ -106,7 +116,7 @@ def best_fit(lengths: np.ndarray, capacities: tuple[int, int, int]) -> tuple[np.
             n, made = n + 1, made + 1
         sequence[i], offset[i] = name[b], capacities[0] - left[0, b]
         left[:, b] -= need
-        if left[0, b] < smallest or left[1, b] < 1:  # nothing fits any more
+        if left[0, b] < smallest or left[1, b] < 1 or left[2, b] < smallest**2:  # nothing fits any more
             n -= 1
             left[:, b], name[b] = left[:, n], name[n]
     return sequence, offset
@@ -129,12 +139,10 @@ def pack(
 
     Every document ends with ``end_id``, so a null or empty text is one token
     long.  ``documents`` and ``attention`` bound a sequence's pieces and the sum
-    of their squared lengths; by default only ``tokens`` does.  ``attention``
-    must allow a piece of full length.  Repeated rows are packed each, and rows
-    without an id as well.  An empty table gives no rows.
+    of their squared lengths; by default only ``tokens`` does.  A piece that costs
+    more than ``attention`` by itself has a sequence of its own.  Repeated rows are
+    packed each, and rows without an id as well.  An empty table gives no rows.
     """
-    if attention is not None and attention < tokens**2:
-        raise ValueError("attention must be at least tokens squared, the cost of one full piece")
     spark = docs.sparkSession
     small_batches(spark)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -7,15 +7,16 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pytest
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from climate_spark.llm import packing
+from climate_spark.llm import packing, words
+from climate_spark.llm.chunks import WordIds
 
 
 def test_pieces_cover_documents_and_fill_sequences_without_gaps(documents, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
-    texts = [None, "", "It's  ÉTÉ\tnow\n<|endoftext|>", *(f"word{i} here***\x1cand " * (i % 90) for i in range(300))]
+    texts = [None, "", "It's  ÉTÉ\tnow\n<|endoftext|>", "end", ".start, e.g. a.b,c!?", "a", "?", *(f"word{i} here***\x1cand " * (i % 90) for i in range(300))]
     docs = documents([*enumerate(texts), (None, "no id"), (None, "no id")]).selectExpr("*", "1 AS piece", "2 AS length", "3 AS id")
     pieces, places = defaultdict(list), defaultdict(list)
     for r in packing.pack(docs, path, tokens=64).collect():
@@ -36,8 +37,6 @@ def test_pieces_cover_documents_and_fill_sequences_without_gaps(documents, token
     total = sum(n for own in places.values() for _, n in own)
     assert len(places) <= 1.02 * total / 64 + 1
     assert packing.pack(documents([]), path).count() == 0
-    with pytest.raises(ValueError):
-        packing.pack(docs, path, tokens=64, attention=100)
 
 
 def test_best_fit_keeps_every_capacity():
@@ -48,3 +47,20 @@ def test_best_fit_keeps_every_capacity():
         assert own.sum() <= 100 and len(own) <= 3 and (own**2).sum() <= 10_000
     plain, _ = packing.best_fit(lengths, (100, 100, 10_000))
     assert plain.max() + 1 <= 1.01 * lengths.sum() / 100 + 1
+
+
+def test_attention_cost_refuses_what_tokens_allow():
+    # 60 + 40 tokens fit, but not their squares; a piece of 90 costs too much for any company.
+    sequence, offset = packing.best_fit(np.array([60, 40, 90, 5]), (100, 100, 5000))
+    assert len({sequence[0], sequence[1], sequence[2]}) == 3 and sequence[3] != sequence[2]
+    assert offset[:3].tolist() == [0, 0, 0]
+
+
+def test_words_that_share_a_hash_end_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(WordIds, "SLOTS", 4)
+    ids = WordIds(lambda fresh: (np.array([int(w) for w in fresh for _ in w], np.int32), np.array([len(w) for w in fresh])), limit=60)
+    for lot in (range(50), range(40, 120), range(50)):
+        data, at = words.buffers(pa.array([" ".join(map(str, lot))]))
+        starts, ends, _ = words.words(data, at)
+        found, counts = ids(data, starts, ends)
+        assert found.tolist() == [i for i in lot for _ in str(i)] and counts.tolist() == [len(str(i)) for i in lot]
