@@ -128,7 +128,9 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
     ids = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
-    marked = keyed.join(F.broadcast(ids.withColumn("_good", F.lit(True))), "doc_id", "left").join(copy_weights(keyed), "_key", "left")
+    marked = keyed.join(F.broadcast(ids.withColumn("_good", F.lit(True))), "doc_id", "left")
+    # Weights grow with the corpus, so they are never sent to every task.
+    marked = marked.join(copy_weights(keyed).hint("shuffle_hash"), "_key", "left")
     weight = F.coalesce("weight", F.lit(1.0)).alias("weight")
     counts = (
         with_buckets(marked).select("_good", weight, F.explode_outer("_buckets").alias("bucket"))
