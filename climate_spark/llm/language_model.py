@@ -25,7 +25,8 @@ from climate_spark.llm.ngram_trie import Trie, probability
 from climate_spark.llm.staging import Staging, small_batches
 from climate_spark.sources.tables import read_table
 
-BLOCK_BYTES = 16 << 20
+# Text that one task holds with all its n-grams, and text for each shard of the model.
+BLOCK_BYTES, SHARD_BYTES = 6 << 20, 16 << 20
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for what is before its first word
 
 
@@ -200,14 +201,14 @@ def score_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     vocabulary = Staging(spark, "language_model").keep(counted.groupBy("word").agg(F.sum("n").alias("n")))
     n, distinct, once = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // BLOCK_BYTES + 1
+    shards = size // SHARD_BYTES + 1
 
     # Contexts with over a quarter of a shard's share, four a shard at most.
     often = vocabulary.where(F.col("n") * 4 * shards > (n or 0)).collect() if shards > 1 else []
     often = sorted((r["word"] % (1 << 64), r["n"]) for r in often)
     hot = (np.array([w for w, _ in often], np.uint64), np.array([c for _, c in often], np.int64))
 
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(shards)))
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(size // BLOCK_BYTES + 1)))
     asked = blocks.groupBy("block").applyInArrow(
         _ask(shards, hot), "block long, shard long, words binary, word_counts binary, contexts binary, successors binary, pair_counts binary")
     answers = asked.groupBy("shard").applyInArrow(_answer(hot), "block long, shard long, counts binary, codes binary, weights binary")
