@@ -29,6 +29,7 @@ from climate_spark.operators import (
 from climate_spark.session import new_run_dir
 from climate_spark.sources import feed
 from climate_spark.sources.tables import read_table, write_table
+from climate_spark.streaming import rollups as kept_rollups
 
 
 def feed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,3 +237,13 @@ def complete_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "complete_readings")
     write_table(completion.complete_readings(clean_rows(spark, tables_dir)), out)
     return spark.read.parquet(out)
+
+
+def incremental_rollups(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Build the rollup table in several runs, each up to a later arrival time, the last one up to the end."""
+    raw = feed_table(spark, tables_dir)
+    out = new_run_dir(spark, "incremental_rollups")
+    first, last = raw.agg(F.min("received_at"), F.max("received_at")).first()
+    for k in range(1, runs + 1):
+        kept_rollups.update_rollups(raw, out, last if k == runs or first is None else first + (last - first) * k / runs)
+    return kept_rollups.read_rollups(spark, out)

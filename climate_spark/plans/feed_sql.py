@@ -318,3 +318,14 @@ SELECT msg_id, room_id, device, ts, temp, rh, coalesce(dpt, d) AS dpt, coalesce(
                     CASE WHEN abs_hum IS NULL AND a IS NOT NULL THEN 'abs_hum' END], lambda x: x IS NOT NULL) AS filled
 FROM feed LEFT JOIN c USING (msg_id)
 """
+INCREMENTAL_ROLLUPS_SQL = _W + f"""
+SELECT g.grain, room_id, CAST(date_trunc(g.grain, ts) AS TIMESTAMP) AS start, count(*) AS n, {mean('temp', 2)} AS temp_mean, min(temp) AS temp_min,
+       max(temp) AS temp_max, {mean('rh', 1)} AS rh_mean, min(rh) AS rh_min, max(rh) AS rh_max
+FROM feed, (VALUES ('hour'), ('day'), ('week'), ('month')) g(grain) GROUP BY ALL
+"""
+DEVICE_SILENCE_ALARMS_SQL = """
+WITH n AS (SELECT room_id, device, received_at, lead(received_at) OVER (PARTITION BY room_id, device ORDER BY received_at) AS cleared_at,
+                  max(received_at) OVER () AS now FROM sensor_readings)
+SELECT room_id, device, received_at AS last_received, received_at + INTERVAL 2 HOUR AS raised_at, cleared_at
+FROM n WHERE received_at + INTERVAL 2 HOUR < coalesce(cleared_at, now)
+"""
