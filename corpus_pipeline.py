@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climate_spark.llm.exact_duplicates import without_duplicates
+from climate_spark.llm.exact_duplicates import located, without_duplicates
 from climate_spark.llm.languages import LEAST_SCORE, fit_profiles, identify
 from climate_spark.llm.near_duplicates import near_duplicates
 from climate_spark.llm.packing import pack
@@ -48,8 +48,10 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # By row, since rows of one id can hold different texts.
+    rows = located(docs, Staging(spark, "near copies")).withColumn("_row", F.xxhash64("locator"))
+    dropped = near_duplicates(rows, id_col="_row").where("not kept").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
