@@ -26,7 +26,7 @@ from climate_spark.llm.staging import Staging, small_batches
 from climate_spark.sources.tables import read_table
 
 # Text that one task holds with all its n-grams, and text for each shard of the model.
-BLOCK_BYTES, SHARD_BYTES = 6 << 20, 16 << 20
+BLOCK_BYTES, SHARD_BYTES = 14 << 20, 16 << 20
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for what is before its first word
 
 
@@ -69,11 +69,17 @@ class _Grams:
         pair, self.pair_of = np.unique((before.astype(np.int64) << 32) | self.word_of, return_inverse=True)
         self.pair_count = np.bincount(self.pair_of, trained, len(pair)).astype(np.uint32)
         self.pairs = len(pair)
+        # Arrays with an entry for every token take most of a task's memory.
+        del before
+        self.pair_of = self.pair_of.astype(np.int32)
 
         # What is before a text's first word counts as END, for both words of the context.
         last, earlier = (np.concatenate([np.full(k, END), self.token])[: len(self.token)] for k in (1, 2))
         earlier[self.begin[:-1]] = END
-        two, two_of = np.unique(words.mix(words.mix(earlier) + last), return_inverse=True)
+        earlier = words.mix(words.mix(earlier) + last)
+        del last
+        two, two_of = np.unique(earlier, return_inverse=True)
+        del earlier
         triple, self.triple_of = np.unique((two_of.astype(np.int64) << 32) | self.word_of, return_inverse=True)
         self.triple_of += self.pairs
         self.pair_count = np.concatenate([self.pair_count, np.bincount(self.triple_of - self.pairs, trained, len(triple)).astype(np.uint32)])
