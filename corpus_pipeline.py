@@ -49,9 +49,12 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     # By row, since rows of one id can hold different texts.
-    rows = located(docs, Staging(spark, "near copies")).withColumn("_row", F.xxhash64("locator"))
-    dropped = near_duplicates(rows, id_col="_row").where("not kept").select("_row")
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    rows = located(docs.select(F.struct("*").alias("doc")), Staging(spark, "near_copies"))
+    rows = rows.select("doc", F.xxhash64("locator").alias("row"))
+    groups = near_duplicates(rows.select("row", "doc.text"), id_col="row").select("row", "component_id")
+    named = rows.select("row", "doc.doc_id").join(groups, "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "row"))["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
