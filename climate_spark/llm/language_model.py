@@ -1,10 +1,11 @@
 """Scoring texts with a trigram model of the corpus, kept in tries that tasks share out among them.
 
 Documents are dealt into blocks.  A block sends each distinct word, pair and triple
-of words once to the shard that owns it, with its count in training texts.  A shard
-adds up the counts of all blocks, builds the trie of its pairs and triples and answers every
-block.  The block then scores its documents.  No task holds the whole model, and
-a context with a large part of all pairs is spread over several shards.
+of words once to the shard that owns it, with its count in training texts.  A triple
+belongs with its first two words, so the pairs that begin with a frequent word are
+spread over all shards.  A shard adds up the counts of all blocks, builds the trie of
+its pairs and their successors and answers every block.  The block then scores its
+documents.  No task holds the whole model.
 
 A word's probability mixes the share of its count after the two words before it,
 that after the one word before it and its own discounted share; unseen words get what discounting takes away.
@@ -28,6 +29,7 @@ from climate_spark.sources.tables import read_table
 # Text that one task holds with all its n-grams, and text for each shard of the model.
 BLOCK_BYTES, SHARD_BYTES = 14 << 20, 16 << 20
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for what is before its first word
+START = np.uint64(0xC2B2AE3D27D4EB4F)  # stands for the pair of words before a text's first word
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,130 +58,145 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The first byte of every value, then the second of each and so on, which Spark compresses far better."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(data.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys by their distances."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 class _Grams:
-    """Distinct words, pairs and triples of a block with their training counts, in the order in which shards get them."""
-
-    def __init__(self, table: pa.Table, shards: int, hot: tuple[np.ndarray, np.ndarray]):
-        texts = table.column("text").combine_chunks()
-        self.token, self.begin = _tokens(texts)
-        trained = np.repeat(table.column("trained").to_numpy(), np.diff(self.begin))
-        self.word, self.word_of = np.unique(self.token, return_inverse=True)
-        self.word_count = np.bincount(self.word_of, trained, len(self.word)).astype(np.uint32)
-        before = np.concatenate([[np.searchsorted(self.word, END)], self.word_of[:-1]]) if len(self.token) else self.word_of
-        pair, self.pair_of = np.unique((before.astype(np.int64) << 32) | self.word_of, return_inverse=True)
-        self.pair_count = np.bincount(self.pair_of, trained, len(pair)).astype(np.uint32)
-        self.pairs = len(pair)
-        # Arrays with an entry for every token take most of a task's memory.
-        del before
-        self.pair_of = self.pair_of.astype(np.int32)
-
-        # What is before a text's first word counts as END, for both words of the context.
-        last, earlier = (np.concatenate([np.full(k, END), self.token])[: len(self.token)] for k in (1, 2))
-        earlier[self.begin[:-1]] = END
-        earlier = words.mix(words.mix(earlier) + last)
-        del last
-        two, two_of = np.unique(earlier, return_inverse=True)
-        del earlier
-        triple, self.triple_of = np.unique((two_of.astype(np.int64) << 32) | self.word_of, return_inverse=True)
-        self.triple_of += self.pairs
-        self.pair_count = np.concatenate([self.pair_count, np.bincount(self.triple_of - self.pairs, trained, len(triple)).astype(np.uint32)])
-        # From here on triples stand behind the pairs, as successors of two words.
-        self.context = np.concatenate([self.word[pair >> 32], two[triple >> 32]])
-        successor = self.word[np.concatenate([pair, triple]) & 0xFFFFFFFF]
-        self.successor = (successor >> np.uint64(32)).astype(np.uint32)
-        # Successors of a frequent context are dealt to several shards.
-        at = np.minimum(np.searchsorted(hot[0], self.context), max(len(hot[0]) - 1, 0))
-        spread = np.where(hot[0][at] == self.context, hot[1][at] * shards // max(hot[1].sum(), 1) + 2, 1) if len(hot[0]) else 1
-        home = words.mix(self.context + self.successor % np.uint64(1 << 20) % np.asarray(spread, np.uint64))
-        self.word_order, self.word_cuts = self._deal(words.mix(self.word), shards)
-        self.pair_order, self.pair_cuts = self._deal(home, shards)
-
-    @staticmethod
-    def _deal(key: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        shard = (key % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        return order, np.searchsorted(shard[order], np.arange(shards + 1))
-
-    def parts(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For every shard its words' and its pairs' places in this block."""
-        for s, (a, b, c, d) in enumerate(zip(self.word_cuts, self.word_cuts[1:], self.pair_cuts, self.pair_cuts[1:])):
-            if b > a or d > c:
-                yield s, self.word_order[a:b], self.pair_order[c:d]
-
-
-def _ask(shards: int, hot: tuple[np.ndarray, np.ndarray]):
+    """Distinct words, pairs and triples of a block with their training counts, and those that every token ends.
+
+    All are sorted by key.  A triple's key is the place of its first two words
+    among the pairs and half the hash of its last, so it stands with its pair.
+    """
+
+    def __init__(self, table: pa.Table):
+        token, self.begin = _tokens(table.column("text").combine_chunks())
+        texts_trained = table.column("trained").to_numpy()
+        trained = np.repeat(texts_trained, np.diff(self.begin))
+        self.word, word_of = np.unique(token, return_inverse=True)
+        self.word_of = word_of.astype(np.int32)
+        self.word_count = np.bincount(word_of, trained, len(self.word)).astype(np.uint32)
+        del word_of
+
+        # Every text ends with END, so the token before a text's first word is END too.
+        self.pair, pair_of = np.unique(np.append(words.mix(words.mix(np.roll(token, 1)) + token), START), return_inverse=True)
+        start, self.pair_of = pair_of[-1], pair_of[:-1].astype(np.int32)
+        self.pair_count = np.bincount(pair_of[:-1], trained, len(self.pair)).astype(np.uint32)
+        self.pair_count[start] = texts_trained.sum()
+        del pair_of
+
+        self.context_of = np.roll(self.pair_of, 1)
+        self.context_of[self.begin[:-1]] = start
+        triple, triple_of = np.unique((self.context_of.astype(np.uint64) << np.uint64(32)) | (token >> np.uint64(32)), return_inverse=True)
+        self.triple_of = triple_of.astype(np.int32)
+        self.triple_count = np.bincount(triple_of, trained, len(triple)).astype(np.uint32)
+        self.successor = triple.astype(np.uint32)
+        self.fan = np.bincount((triple >> np.uint64(32)).astype(np.int64), minlength=len(self.pair)).astype(np.uint32)
+
+    def parts(self, shards: int) -> Iterator[tuple[int, slice, slice, slice]]:
+        """For every shard where its words, pairs and triples lie in this block; a shard owns a range of keys."""
+        cuts = []
+        for keys in (self.word, self.pair):
+            shard = ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+            cuts.append(np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64)))
+        cuts.append(np.append(0, np.cumsum(self.fan, dtype=np.int64))[cuts[1]])
+        for s in np.flatnonzero((np.diff(cuts[0]) > 0) | (np.diff(cuts[1]) > 0)).tolist():
+            yield s, *(slice(c[s], c[s + 1]) for c in cuts)
+
+
+ASKED = ("words", "word_counts", "pairs", "pair_counts", "fans", "successors", "triple_counts")
+ANSWERED = ("word_counts", "pair_codes", "triple_codes")
+
+
+def _messages(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
+    kinds = [("block", pa.int64()), ("shard", pa.int64()), *((x, pa.binary()) for x in names)]
+    return pa.table([pa.array(x, kind) for x, (_, kind) in zip(zip(*rows), kinds)], schema=pa.schema(kinds))
+
+
+def _ask(shards: int):
     def run(table: pa.Table) -> pa.Table:
-        grams, rows = _Grams(table, shards, hot), []
-        block = table.column("block")[0].as_py()
-        for shard, w, p in grams.parts():
-            parts = (grams.word[w], grams.word_count[w], grams.context[p], grams.successor[p], grams.pair_count[p])
-            rows.append((block, shard, *(x.tobytes() for x in parts)))
-        return pa.table(dict(zip(("block", "shard", "words", "word_counts", "contexts", "successors", "pair_counts"), zip(*rows))), schema=pa.schema(
-            [("block", pa.int64()), ("shard", pa.int64()), *((x, pa.binary()) for x in ("words", "word_counts", "contexts", "successors", "pair_counts"))]))
+        grams, block = _Grams(table), table.column("block")[0].as_py()
+        return _messages([
+            (block, shard, _packed_keys(grams.word[w]), _packed(grams.word_count[w]), _packed_keys(grams.pair[p]), _packed(grams.pair_count[p]),
+             _packed(grams.fan[p]), _packed(grams.successor[t]), _packed(grams.triple_count[t]))
+            for shard, w, p, t in grams.parts(shards)
+        ], ASKED)
 
     return run
 
 
 def _own_weight(count: np.ndarray) -> np.ndarray:
-    """Weight of a word's own share after a context seen ``count`` times."""
-    return 1 / (1 + np.asarray(count, float) ** 0.1)
+    """Weight of the shorter context's share after a context seen ``count`` times."""
+    return np.where(count > 0, 1 / (1 + np.asarray(count, float) ** 0.1), 1.0)
 
 
-def _answer(hot: tuple[np.ndarray, np.ndarray]):
+def _answer(n: int):
     def run(table: pa.Table) -> pa.Table:
-        get = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
-        asked, successors = get("words", np.uint64), get("successors", np.uint32)
-        contexts = get("contexts", np.uint64)
-
+        get = lambda name: [_unpacked(x, np.uint32) for x in table.column(name)]
+        asked = [_unpacked_keys(x) for x in table.column("words")]
         word, back = np.unique(np.concatenate(asked), return_inverse=True)
-        total = np.bincount(back, np.concatenate(get("word_counts", np.uint32)), len(word)).astype(np.int64)
-
-        count = np.concatenate(get("pair_counts", np.uint32)).astype(np.int64)
-        seen = count > 0
-        context, of = np.unique(np.concatenate(contexts)[seen], return_inverse=True)
-        key, back = np.unique((of.astype(np.uint64) << np.uint64(32)) | np.concatenate(successors)[seen], return_inverse=True)
-        count = np.bincount(back, count[seen], len(key))
+        total = np.bincount(back, np.concatenate(get("word_counts")), len(word)).astype(np.int64)
+        counts = [_packed(total[np.searchsorted(word, w)]) for w in asked]
+
+        pairs, fans, successors = [_unpacked_keys(x) for x in table.column("pairs")], get("fans"), get("successors")
+        pair, back = np.unique(np.concatenate(pairs), return_inverse=True)
+        seen = np.bincount(back, np.concatenate(get("pair_counts")), len(pair))
+        # Only what training texts hold goes into the trie.
+        rank = np.cumsum(seen > 0) - 1
+        count = np.concatenate(get("triple_counts"))
+        own = count > 0
+        key = (rank[np.repeat(back, np.concatenate(fans))][own].astype(np.uint64) << np.uint64(32)) | np.concatenate(successors)[own]
+        key, back = np.unique(key, return_inverse=True)
+        count = np.bincount(back, count[own], len(key))
+        del back, own, rank
+        pair, seen = pair[seen > 0], seen[seen > 0]
         of = (key >> np.uint64(32)).astype(np.int64)
-        after = np.bincount(of, count, len(context))
-        if len(hot[0]):  # parts of these contexts lie in other shards
-            at = np.minimum(np.searchsorted(hot[0], context), len(hot[0]) - 1)
-            after = np.where(hot[0][at] == context, hot[1][at], after)
-        share = (1 - _own_weight(after[of])) * count / np.maximum(after[of], 1)
+        share = ((1 - _own_weight(seen)) / np.maximum(seen, 1))[of] * count
 
         with tempfile.TemporaryDirectory() as folder:
-            trie = Trie(context[of], (key & np.uint64(0xFFFFFFFF)).astype(np.uint32), share, folder)
-            codes = [trie.look_up(c, s).tobytes() for c, s in zip(contexts, successors)]
+            trie = Trie(pair, seen / max(n, 1), of, key.astype(np.uint32), share, folder)
+            del key, of, share, count
+            rows = []
+            for block, shard, c, *ask in zip(table.column("block").to_pylist(), table.column("shard").to_pylist(), counts, pairs, fans, successors):
+                rows.append((block, shard, c, *(_packed(x) for x in trie.look_up(*ask))))
             del trie
-        counts = [total[np.searchsorted(word, w)].tobytes() for w in asked]
-        own = np.append(np.rint(_own_weight(after) * 65535), 65535).astype(np.uint16)  # the last one for contexts never seen
-        weights = []
-        for c in contexts:
-            at = np.searchsorted(context, c)
-            weights.append(own[np.where(np.append(context, 0)[at] == c, at, len(context))].tobytes())
-        return pa.table({"block": table.column("block"), "shard": table.column("shard"), "counts": pa.array(counts, pa.binary()), "codes": pa.array(codes, pa.binary()), "weights": pa.array(weights, pa.binary())})
+        return _messages(rows, ANSWERED)
 
     return run
 
 
-def _score(shards: int, hot: tuple[np.ndarray, np.ndarray], n: int, distinct: int, once: int):
+def _score(shards: int, n: int, distinct: int, once: int):
     discount = min(once / max(distinct, 1), 0.9)
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = _Grams(table, shards, hot)
-        count, code = np.zeros(len(grams.word), np.int64), np.zeros(len(grams.context), np.uint16)
-        after = np.zeros(len(grams.context), np.uint16)
-        got = {s: x for s, *x in zip(*(answers.column(x).to_pylist() for x in ("shard", "counts", "codes", "weights")))}
-        for shard, w, p in grams.parts():
-            count[w], code[p] = np.frombuffer(got[shard][0], np.int64), np.frombuffer(got[shard][1], np.uint16)
-            after[p] = np.frombuffer(got[shard][2], np.uint16)
+        grams = _Grams(table)
+        count = np.zeros(len(grams.word), np.int64)
+        pair, triple = np.zeros(len(grams.pair), np.uint16), np.zeros(len(grams.successor), np.uint16)
+        place = {s: i for i, s in enumerate(answers.column("shard").to_pylist())}
+        for shard, w, p, t in grams.parts(shards):
+            for out, name, at in zip((count, pair, triple), ANSWERED, (w, p, t)):
+                out[at] = _unpacked(answers.column(name)[place[shard]], out.dtype)
 
         own = np.where(count > 0, count - discount, discount * distinct) / n if n else np.ones(len(count))
-        before = count[np.searchsorted(grams.word, grams.context[: grams.pairs])]
-        weight = np.where(before > 0, _own_weight(before), 1.0)
-        token = grams.word_of
-        share = probability(code)
-        after_one = share[grams.pair_of] + weight[grams.pair_of] * own[token]
-        log = np.log10(share[grams.triple_of] + after[grams.triple_of] / 65535 * after_one)
+        before, token = np.roll(grams.word_of, 1), grams.word_of
+        seen = probability(pair) * n
+        weight = _own_weight(count)
+        after_one = ((1 - weight) / np.maximum(count, 1))[before] * seen[grams.pair_of] + weight[before] * own[token]
+        log = np.log10(probability(triple)[grams.triple_of] + _own_weight(seen)[grams.context_of] * after_one)
         base = np.log10((count + 0.5) / (n + 0.5 * (distinct + 1)))[token]
         add = lambda x: np.add.reduceat(x, grams.begin[:-1])
         return pa.table({
@@ -209,17 +226,12 @@ def score_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
 
-    # Contexts with over a quarter of a shard's share, four a shard at most.
-    often = vocabulary.where(F.col("n") * 4 * shards > (n or 0)).collect() if shards > 1 else []
-    often = sorted((r["word"] % (1 << 64), r["n"]) for r in often)
-    hot = (np.array([w for w, _ in often], np.uint64), np.array([c for _, c in often], np.int64))
-
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(size // BLOCK_BYTES + 1)))
-    asked = blocks.groupBy("block").applyInArrow(
-        _ask(shards, hot), "block long, shard long, words binary, word_counts binary, contexts binary, successors binary, pair_counts binary")
-    answers = asked.groupBy("shard").applyInArrow(_answer(hot), "block long, shard long, counts binary, codes binary, weights binary")
+    binary = lambda names: ", ".join(["block long, shard long", *(f"{x} binary" for x in names)])
+    asked = blocks.groupBy("block").applyInArrow(_ask(shards), binary(ASKED))
+    answers = asked.groupBy("shard").applyInArrow(_answer(n or 0), binary(ANSWERED))
     scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(shards, hot, n or 0, distinct, once), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+        _score(shards, n or 0, distinct, once), f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scores.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n or 0).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -1,9 +1,9 @@
 """An n-gram trie in compact, memory-mapped levels.
 
-The first level holds the contexts, a level of pointers tells where each
-context's successors begin, and the last level holds the successors relative to
-their context, with one quantised log probability each.  All three are monotone
-sequences in Elias-Fano form: low bits as they are, high bits in unary.
+The first level holds the contexts, each with a quantised log probability of its own.
+A level of pointers tells where each context's successors begin, and the last
+level holds the successors relative to their context, with theirs.  All three are
+monotone sequences in Elias-Fano form: low bits as they are, high bits in unary.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ class EliasFano:
     def successor(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of the first value not below each x (``n`` if there is none), and whether it equals x."""
         at, same = np.full(len(x), self.n), np.zeros(len(x), bool)
+        if not self.n:
+            return at, same
         ends = self._ends
         if len(x) * 16 > self.buckets:  # so many at once read the unary part through
             bits = np.unpackbits(np.asarray(self.high), count=self.n + self.buckets, bitorder="little")
@@ -72,42 +74,50 @@ class EliasFano:
 
     def __getitem__(self, i: np.ndarray) -> np.ndarray:
         """The values at places ``i``."""
+        low = self.low[i].astype(np.uint64)
+        if len(i) * 16 > self.n:  # so many at once read the unary part through
+            place = np.flatnonzero(np.unpackbits(np.asarray(self.high), count=self.n + self.buckets, bitorder="little"))[i]
+            return ((place - i).astype(np.uint64) << np.uint64(self.low_bits)) | low
         ones = np.arange(len(self.zeros)) * 64 - self.zeros
         word = np.searchsorted(ones, i, "right") - 1
         bits = np.unpackbits(np.asarray(self.high).reshape(-1, 8)[word], axis=1, bitorder="little")
         place = word * 64 + (np.cumsum(bits, axis=1, dtype=np.uint8) <= (i - ones[word])[:, None]).sum(axis=1)
-        return ((place - i).astype(np.uint64) << np.uint64(self.low_bits)) | self.low[i].astype(np.uint64)
+        return ((place - i).astype(np.uint64) << np.uint64(self.low_bits)) | low
 
 
 class Trie:
-    """Successors of contexts with their quantised probabilities."""
-
-    def __init__(self, context: np.ndarray, successor: np.ndarray, probability: np.ndarray, folder: str):
-        """Rows sorted by context (64 bits) and successor (32 bits), each pair once."""
-        first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(context) else np.zeros(0, np.int64)
-        rank = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(context)))).astype(np.uint64)
-        self.contexts = EliasFano(context[first], folder, "contexts")
-        self.pointers = EliasFano(np.append(first, len(context)).astype(np.uint64), folder, "pointers")
-        self.successors = EliasFano((rank << np.uint64(32)) | successor, folder, "successors")
+    """Contexts and their successors, both with quantised probabilities."""
+
+    def __init__(self, context: np.ndarray, own: np.ndarray, of: np.ndarray, successor: np.ndarray, share: np.ndarray, folder: str):
+        """Distinct sorted contexts (64 bits) with a probability each, and their successors (32 bits) with theirs.
+
+        ``of`` is the place of each successor's context; successors are sorted by it and then by value.
+        """
+        self.contexts = EliasFano(context, folder, "contexts")
+        self.pointers = EliasFano(np.searchsorted(of, np.arange(len(context) + 1)).astype(np.uint64), folder, "pointers")
+        self.successors = EliasFano((of.astype(np.uint64) << np.uint64(32)) | successor, folder, "successors")
+        self.own, self.codes = self._codes(own, folder, "own"), self._codes(share, folder, "codes")
+
+    @staticmethod
+    def _codes(probability: np.ndarray, folder: str, name: str) -> np.ndarray:
         codes = np.minimum(1 + np.rint(-np.log10(np.maximum(probability, 1e-13)) * STEPS), 65535).astype(np.uint16)
-        codes.tofile(os.path.join(folder, "codes"))
-        self.codes = np.memmap(os.path.join(folder, "codes"), np.uint16, "r") if len(codes) else codes
-
-    def look_up(self, context: np.ndarray, successor: np.ndarray) -> np.ndarray:
-        """The code of every pair, 0 where the trie has none.  Equal contexts should stand together."""
-        out = np.zeros(len(context), np.uint16)
-        if not len(self.codes) or not len(context):
-            return out
-        first = np.concatenate([[True], context[1:] != context[:-1]])
-        rank, known = self.contexts.successor(context[first])
-        run = np.cumsum(first) - 1
-        end = np.zeros(len(rank), np.int64)
-        end[known] = self.pointers[rank[known] + 1].astype(np.int64)
-        own = np.flatnonzero(known[run])
-        at, same = self.successors.successor((rank[run[own]].astype(np.uint64) << np.uint64(32)) | successor[own])
-        same &= at < end[run[own]]
-        out[own[same]] = self.codes[at[same]]
-        return out
+        codes.tofile(os.path.join(folder, name))
+        return np.memmap(os.path.join(folder, name), np.uint16, "r") if len(codes) else codes
+
+    def look_up(self, context: np.ndarray, fan: np.ndarray, successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of contexts and of successors, ``fan`` of them for each context; 0 where the trie has none."""
+        own, out = np.zeros(len(context), np.uint16), np.zeros(len(successor), np.uint16)
+        rank, known = self.contexts.successor(context)
+        own[known] = self.own[rank[known]]
+        begin, end = np.zeros(len(context), np.int64), np.zeros(len(context), np.int64)
+        begin[known], end[known] = self.pointers[rank[known]], self.pointers[rank[known] + 1]
+        of = np.repeat(np.arange(len(context)), fan)
+        asked = np.flatnonzero((begin < end)[of])  # others have no successors
+        of = of[asked]
+        at, same = self.successors.successor((rank[of].astype(np.uint64) << np.uint64(32)) | successor[asked])
+        same &= at < end[of]
+        out[asked[same]] = self.codes[at[same]]
+        return own, out
 
 
 def probability(codes: np.ndarray) -> np.ndarray:
