@@ -23,25 +23,30 @@ from pyspark.sql import functions as F
 
 from climate_spark.llm import words
 from climate_spark.llm.ngram_trie import Trie, probability
-from climate_spark.llm.staging import Staging, small_batches
+from climate_spark.llm.staging import small_batches
 from climate_spark.sources.tables import read_table
 
 # Text that one task holds with all its n-grams, and text for each shard of the model.
-BLOCK_BYTES, SHARD_BYTES = 14 << 20, 16 << 20
+BLOCK_BYTES, SHARD_BYTES = 12 << 20, 16 << 20
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for what is before its first word
 START = np.uint64(0xC2B2AE3D27D4EB4F)  # stands for the pair of words before a text's first word
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words of all texts, each text closed by END, and where each text begins."""
-    data, at = words.buffers(texts, lower=True)
-    starts, ends, first = words.words(data, at)
-    begin = first + np.arange(len(first))
-    out = np.full(begin[-1], END)
-    stay = np.ones(len(out), bool)
-    stay[begin[1:] - 1] = False
-    out[stay] = words.hashes(data, starts, ends)
-    return out, begin
+    tokens, begins, n = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    for part in words.slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+        data, at = words.buffers(part.column("text"), lower=True)
+        starts, ends, first = words.words(data, at)
+        begin = first + np.arange(len(first))
+        out = np.full(begin[-1], END)
+        stay = np.ones(len(out), bool)
+        stay[begin[1:] - 1] = False
+        out[stay] = words.hashes(data, starts, ends)
+        tokens.append(out)
+        begins.append(begin[1:] + n)
+        n += len(out)
+    return np.concatenate(tokens), np.concatenate(begins)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +98,10 @@ class _Grams:
         del word_of
 
         # Every text ends with END, so the token before a text's first word is END too.
-        self.pair, pair_of = np.unique(np.append(words.mix(words.mix(np.roll(token, 1)) + token), START), return_inverse=True)
+        # 56 bits tell pairs apart.
+        pair = np.append(words.mix(words.mix(np.roll(token, 1)) + token), START) & ~np.uint64(0xFF)
+        self.pair, pair_of = np.unique(pair, return_inverse=True)
+        del pair
         start, self.pair_of = pair_of[-1], pair_of[:-1].astype(np.int32)
         self.pair_count = np.bincount(pair_of[:-1], trained, len(self.pair)).astype(np.uint32)
         self.pair_count[start] = texts_trained.sum()
@@ -160,8 +168,9 @@ def _answer(n: int):
         count = np.concatenate(get("triple_counts"))
         own = count > 0
         key = (rank[np.repeat(back, np.concatenate(fans))][own].astype(np.uint64) << np.uint64(32)) | np.concatenate(successors)[own]
+        count = count[own]
         key, back = np.unique(key, return_inverse=True)
-        count = np.bincount(back, count[own], len(key))
+        count = np.bincount(back, count, len(key))
         del back, own, rank
         pair, seen = pair[seen > 0], seen[seen > 0]
         of = (key >> np.uint64(32)).astype(np.int64)
@@ -221,7 +230,7 @@ def score_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(trained_col, F.lit(False)).alias("trained"))
     kind = rows.schema["id"].dataType.simpleString()
     counted = rows.where("trained").select("text").mapInArrow(_count_words, "word long, n long")
-    vocabulary = Staging(spark, "language_model").keep(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    vocabulary = counted.groupBy("word").agg(F.sum("n").alias("n"))
     n, distinct, once = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
