@@ -3,6 +3,10 @@
 The readings are written once to the run folder and read back, so the nine
 section plans share one materialised input instead of repeating the cleaning.
 Every section has one row per room and they meet in equi-joins on ``room_id``.
+
+A room's day curves grow with its readings, so they stay out of its document.
+They are a table of their own, with one row per room and day, and the section
+``daily_detail`` lists the days that have one.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climate_spark.functions import calendar as cal
 from climate_spark.operators import comfort, detail, extremes, profiles, rollups, sections
 from climate_spark.session import new_run_dir, state_dir
 from climate_spark.sources import csv_exports, feed
@@ -31,13 +36,20 @@ def _period_array(periods: DataFrame, start: str) -> DataFrame:
     )
 
 
-def section_tables(readings: DataFrame) -> dict[str, DataFrame]:
+def write_day_curves(readings: DataFrame, path: str) -> DataFrame:
+    """Write the day curves at ``path``, by month and sorted by room and day; return them as read back."""
+    curves = sections.day_curves(detail.daily_detail(readings)).withColumn("month", F.date_format("day", "yyyy-MM"))
+    curves.sortWithinPartitions("month", "room_id", "day").write.mode("overwrite").partitionBy("month").parquet(path)
+    return readings.sparkSession.read.schema(curves.schema).parquet(path)
+
+
+def section_tables(readings: DataFrame, curves: DataFrame) -> dict[str, DataFrame]:
     """Each section as a table with one row per room and one column named after the section."""
     summary = extremes.room_summary(readings)
     weeks = _period_array(extremes.weekly_extremes(readings), "week_start")
     months = _period_array(extremes.monthly_extremes(readings), "month_start")
     hourly = sections.hourly_series_arrays(rollups.hourly_rollup(readings))
-    day_curves = sections.daily_detail_map(detail.daily_detail(readings))
+    days = curves.groupBy("room_id").agg(F.array_sort(F.collect_list(cal.fmt_iso_date("day"))).alias("daily_detail"))
     cells = profiles.hour_cells(readings)
     heat = sections.heatmap_day_matrix(profiles.heatmap_day_hour(readings, cells))
     heat_month = sections.heatmap_month_matrix(profiles.heatmap_month_hour(readings, cells))
@@ -53,7 +65,7 @@ def section_tables(readings: DataFrame) -> dict[str, DataFrame]:
         "weeks": weeks.select("room_id", F.col("periods").alias("weeks")),
         "months": months.select("room_id", F.col("periods").alias("months")),
         "hourly": packed(hourly, "hourly"),
-        "daily_detail": day_curves.select("room_id", F.col("detail").alias("daily_detail")),
+        "daily_detail": days,
         "heatmap": packed(heat, "heatmap"),
         "heatmap_month": packed(heat_month, "heatmap_month"),
         "pattern": packed(pattern, "pattern"),
@@ -61,9 +73,12 @@ def section_tables(readings: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def room_documents(readings: DataFrame, names: DataFrame | None = None) -> DataFrame:
-    """One row per room with readings: ``room_id``, optional ``room_name`` and the nine sections."""
-    tables = section_tables(readings)
+def room_documents(readings: DataFrame, curves: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """One row per room with readings: ``room_id``, optional ``room_name`` and the nine sections.
+
+    ``curves`` are the day curves of the same readings.
+    """
+    tables = section_tables(readings, curves)
     doc = tables["summary"]
     for name in SECTIONS[1:]:
         doc = doc.join(tables[name], "room_id", "left")
@@ -91,7 +106,7 @@ def feed_room_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of every room of the device feed, written as JSON; returns what was written."""
     out = new_run_dir(spark, "room_documents")
     r = _materialise(spark, feed.readings(read_table(spark, tables_dir, "sensor_readings")), f"{out}/readings")
-    docs = room_documents(r)
+    docs = room_documents(r, write_day_curves(r, f"{out}/day_curves"))
     write_documents(docs, f"{out}/documents")
     return read_documents(spark, f"{out}/documents", docs.schema)
 
@@ -104,7 +119,8 @@ def build_room_dashboards(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "build_room_dashboards")
     current = csv_exports.report_sources(rooms, files, lines, f"{out}/notices")
     rows = _materialise(spark, csv_exports.kept_rows(csv_exports.parsed_lines(current, lines)), f"{out}/readings")
-    docs = room_documents(csv_exports.to_readings(rows), rooms)
+    readings = csv_exports.to_readings(rows)
+    docs = room_documents(readings, write_day_curves(readings, f"{out}/day_curves"), rooms)
     write_documents(docs, f"{out}/documents")
     return read_documents(spark, f"{out}/documents", docs.schema)
 
@@ -114,10 +130,10 @@ def refresh_documents(
 ) -> DataFrame:
     """Upsert the documents table at ``table_dir``: rebuild only rooms whose current file changed.
 
-    The table is a Parquet dataset partitioned by ``version``; each run adds one
-    version holding every room's document (unchanged rooms copied from the
-    previous version, changed ones rebuilt) and, last, a manifest of which
-    file each room's document was built from.  A run stopped before its
+    The table is a Parquet dataset partitioned by ``version``.  Each run adds a
+    version with the rebuilt documents alone, their day curves and, last, a
+    manifest: which file each room's document was built from, and in which
+    version it lies.  A run stopped before its
     manifest is written is redone by the next run with the same version number,
     which dynamic partition overwrite makes idempotent.
     """
@@ -131,26 +147,26 @@ def refresh_documents(
             raise
         manifest, last = None, None
     version = 0 if last is None else last + 1
-    if last is None:
-        changed = current
-        kept = None
+    if manifest is None:
+        before = spark.createDataFrame([], "room_id long, old_file long, built int")
     else:
-        prev = manifest.where(F.col("version") == last).select("room_id", F.col("file_id").alias("prev_file"))
-        cmp = current.join(prev, "room_id", "left")
-        changed = cmp.where(F.col("prev_file").isNull() | (F.col("prev_file") != F.col("file_id"))).select(
-            "room_id", "file_id"
-        )
-        unchanged = cmp.where(F.col("prev_file") == F.col("file_id")).select("room_id")
-        kept = spark.read.parquet(f"{docs_path}/version={last}").join(unchanged, "room_id", "left_semi")
-    files = csv_exports.current_files(rooms, room_files, csv_lines).join(changed.select("room_id"), "room_id", "left_semi")
+        before = manifest.where(F.col("version") == last).select("room_id", F.col("file_id").alias("old_file"), "built")
+    built = F.when(F.col("old_file") == F.col("file_id"), F.col("built")).otherwise(F.lit(version))
+    state = _materialise(
+        spark, current.join(before, "room_id", "left").select("room_id", "file_id", built.alias("built")), f"{table_dir}/state/version={version}"
+    )
+    changed = state.where(F.col("built") == version).select("room_id")
+    files = csv_exports.current_files(rooms, room_files, csv_lines).join(changed, "room_id", "left_semi")
     rows = _materialise(
         spark, csv_exports.kept_rows(csv_exports.parsed_lines(files, csv_lines)), f"{table_dir}/rebuilt/version={version}"
     )
-    rebuilt = room_documents(csv_exports.to_readings(rows), rooms)
-    docs = rebuilt if kept is None else rebuilt.unionByName(kept)
-    _write_version(docs, version, docs_path)
-    _write_version(current, version, manifest_path)
-    return spark.read.parquet(f"{docs_path}/version={version}")
+    readings = csv_exports.to_readings(rows)
+    curves = write_day_curves(readings, f"{table_dir}/day_curves/version={version}")
+    rebuilt = room_documents(readings, curves, rooms)
+    _write_version(rebuilt, version, docs_path)
+    _write_version(state, version, manifest_path)
+    docs = spark.read.schema(rebuilt.withColumn("version", F.lit(version)).schema).parquet(docs_path)
+    return docs.join(state.select("room_id", F.col("built").alias("version")), ["room_id", "version"]).drop("version")
 
 
 def _write_version(df: DataFrame, version: int, path: str) -> None:
@@ -166,7 +182,7 @@ def _write_version(df: DataFrame, version: int, path: str) -> None:
 
 def refresh_room_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the documents table kept for ``tables_dir`` under the shared checkpoint folder."""
-    table_dir = state_dir(spark, "room_documents_table", tables_dir)
+    table_dir = state_dir(spark, "room_documents_by_version", tables_dir)
     return refresh_documents(
         spark,
         read_table(spark, tables_dir, "rooms"),

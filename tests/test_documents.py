@@ -46,7 +46,9 @@ def test_documents_have_every_section_and_explicit_nulls(spark):
     doc = json.loads([d for d in first if '"room_id":1' in d][0])
     assert doc["hourly"]["abs"] == [None, 1.0]
     assert len(doc["pattern"]["temp"]) == 24 and doc["pattern"]["temp"][3] is None
-    assert doc["daily_detail"]["2026-01-01"]["hm"] == ["00:00"]
+    assert doc["daily_detail"] == ["2026-01-01"]
+    curve = spark.read.parquet(f"{table}/day_curves/version=0").where("room_id = 1").collect()
+    assert [(str(r["day"]), r["hm"], r["temp"], r["month"]) for r in curve] == [("2026-01-01", ["00:00"], [20.0], "2026-01")]
 
 
 def test_refresh_rebuilds_only_changed_rooms(spark):
@@ -57,6 +59,10 @@ def test_refresh_rebuilds_only_changed_rooms(spark):
     assert v0[2].summary.n == 1 and v1[2].summary.n == 2
     rebuilt = spark.read.parquet(f"{table}/rebuilt/version=1").select("room_id").distinct().collect()
     assert [r.room_id for r in rebuilt] == [2]
+    assert [r.room_id for r in spark.read.parquet(f"{table}/documents/version=1").collect()] == [2]
+    # A run without news writes no document and still returns them all.
+    v2 = {r.room_id: r for r in documents.refresh_documents(spark, *_tables(spark, True), table).collect()}
+    assert v2 == v1 and not os.path.exists(f"{table}/documents/version=2")
 
 
 def test_incremental_ingest_survives_a_stop_before_the_ledger(spark, monkeypatch):
