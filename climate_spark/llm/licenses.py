@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from climate_spark.llm.expressions import ascii_lower
 from climate_spark.sources.tables import read_table
 
+# A text is searched in parts of so many characters, each with this much of its neighbours; no match is longer.
+PART, REACH = 4000, 400
+# Detections are compared with those that touch the same stretch of so many characters.
+STRETCH = 100
+
 # Phrases that always count, with their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -329,48 +334,64 @@ def _covers(t: Column, s: Column) -> Column:
     return (t["start"] <= s["start"]) & (t["end"] >= s["end"]) & (rank(t) > rank(s))
 
 
+def _standing(spans: Column) -> Column:
+    """The detections that no other one covers."""
+    stretch = lambda s: F.floor(s["start"] / STRETCH)
+    touching = lambda k: F.filter(spans, lambda t: (t["start"] < (k + 1) * STRETCH) & (t["end"] > k * STRETCH))
+    groups = F.transform(F.array_distinct(F.transform(spans, stretch)), lambda k: F.struct(k.alias("k"), touching(k).alias("near")))
+    alone = lambda s, near: ~F.exists(near, lambda t: _covers(t, s))
+    return F.flatten(F.transform(groups, lambda g: F.filter(g["near"], lambda s: (stretch(s) == g["k"]) & alone(s, g["near"]))))
+
+
 def scan_licenses(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_words, n_base, first_word, last_word, base_labels, labels, score and detections.
 
     ``n_base`` counts the places of the fixed phrases; ``first_word`` and
     ``last_word`` are the smallest and largest word at which one begins, null
-    without any.  ``labels`` joins theirs with those of the detections left after
+    without any.  Detections cover one another only within a match's length, so a
+    long text is judged part by part and takes time in proportion.  ``labels`` joins theirs with those of the detections left after
     suppression.  ``score`` is the highest priority of these over 100, 0 without
     any.  A null text counts as empty; repeated rows and rows without id stay.
     """
     rules = signature_rules()
-    kind = "array<struct<label:string,keyword:string,priority:int,pattern:string,place:int>>"
-    table = F.from_json(F.lit(json.dumps(rules)), kind)
-    phrases = F.from_json(F.lit(json.dumps(rules[-len(PHRASES) :])), kind)
+    table = F.from_json(F.lit(json.dumps(rules)), "array<struct<label:string,keyword:string,priority:int,pattern:string,place:int>>")
     keywords = F.split(F.lit(",".join(sorted({r["keyword"] for r in rules}))), ",")
     text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
     words = F.filter(F.split(text, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
-    chosen = F.filter(table, lambda r: F.array_contains("found", r["keyword"]) & F.array_contains("found", r["keyword"]))
-    places = lambda of: F.flatten(F.transform(of, lambda r: _spans(F.col("line"), r)))
     any_found = F.size("found") > 0
-    word_at = lambda s: F.char_length(F.regexp_replace(F.substring("line", F.lit(1), s["start"]), "[^ ]+", "")) - 1
+    chosen = F.filter(table, lambda r: F.array_contains("found", r["keyword"]))
+    beside = lambda i: F.coalesce(F.get("parts", i), F.lit(""))
+    widened = F.transform("parts", lambda part, i: F.concat(F.right(beside(i - 1), F.lit(REACH)), part, F.left(beside(i + 1), F.lit(REACH))))
+    lead = lambda i: F.when(i > 0, REACH).otherwise(0)
+    own = lambda s, i: (s["start"] >= lead(i)) & (s["start"] < lead(i) + PART)
+    moved = lambda s, i: s.withField("start", s["start"] + i * PART - lead(i)).withField("end", s["end"] + i * PART - lead(i))
+    whole = lambda choose: F.flatten(
+        F.transform("every", lambda spans, i: F.transform(F.filter(choose(spans), lambda s: own(s, i)), lambda s: moved(s, i)))
+    )
+    word_at = lambda start: F.char_length(F.regexp_replace(F.substring("line", F.lit(1), start), "[^ ]+", "")) - 1
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return (
         docs.select(F.col(id_col).alias("id"), words.alias("words"))
         .select("id", F.size("words").cast("long").alias("n_words"), "words", F.array_intersect("words", keywords).alias("found"))
         .select("id", "n_words", "found", F.when(any_found, F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))).alias("line"))
-        .select("id", "n_words", "line", F.when(any_found, places(chosen)).alias("every"), F.when(any_found, places(phrases)).alias("base"))
+        .select("*", F.regexp_extract_all("line", F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)).alias("parts"))
+        .select("id", "n_words", "line", F.transform(widened, lambda part: F.flatten(F.transform(chosen, lambda r: _spans(part, r)))).alias("every"))
         .select(
             "id",
             "n_words",
-            F.transform("base", lambda s: s["label"]).alias("own"),
-            F.transform("base", word_at).alias("at"),
-            F.filter("every", lambda s: ~F.exists("every", lambda t: _covers(t, s))).alias("detections"),
+            "line",
+            whole(lambda spans: F.filter(spans, lambda s: s["place"] >= len(rules) - len(PHRASES))).alias("base"),
+            whole(_standing).alias("detections"),
         )
         .select(
             F.col("id").alias(id_col),
             "n_words",
-            F.greatest(F.size("at"), F.lit(0)).cast("long").alias("n_base"),
-            F.array_min("at").cast("long").alias("first_word"),
-            F.array_max("at").cast("long").alias("last_word"),
-            F.coalesce(joined(F.col("own")), F.lit("")).alias("base_labels"),
-            F.coalesce(joined(F.concat("own", F.transform("detections", lambda s: s["label"]))), F.lit("")).alias("labels"),
-            F.coalesce(F.array_max(F.transform("detections", lambda s: s["priority"])) / 100, F.lit(0.0)).alias("score"),
+            F.greatest(F.size("base"), F.lit(0)).cast("long").alias("n_base"),
+            word_at(F.array_min("base.start")).cast("long").alias("first_word"),
+            word_at(F.array_max("base.start")).cast("long").alias("last_word"),
+            F.coalesce(joined(F.col("base.label")), F.lit("")).alias("base_labels"),
+            F.coalesce(joined(F.concat("base.label", "detections.label")), F.lit("")).alias("labels"),
+            F.coalesce(F.array_max("detections.priority") / 100, F.lit(0.0)).alias("score"),
             "detections",
         )
     )

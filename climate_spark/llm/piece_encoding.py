@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ GAP = "▁"  # stands for a space inside pieces
 _NONE = np.int64(1) << 40
 # Chunks merged at once, few enough for their arrays to stay in the processor's cache.
 BLOCK = 10_000
+# Characters from which a chunk is cut where its pieces must end.
+LONG = 200
 _CHUNK = re.compile(r" *[^ \n]+|\n| +")
 
 
@@ -64,6 +67,8 @@ class PieceVocabulary:
                         self.apart[part] = True
         self.keys = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
+        inside = {(ord(a) << 32) | ord(b) for p in own for a, b in pairwise(p.replace(GAP, " "))}
+        self.inside = np.array(sorted(inside), np.int64)  # neighbouring characters within any piece
         self.gaps = max((len(p) for p in own if not p.strip(GAP)), default=1)
         # Whether a long run of gaps gives the longest such piece again and again, after all other merges.
         last = all(self.rank[i] == self.rank.max() for p, i in own.items() if len(p) > 1 and not p.strip(GAP))
@@ -151,8 +156,18 @@ class PieceVocabulary:
         found = _CHUNK.findall(" " + text.replace(GAP, " "))
         if self.gaps_last and " " * (self.gaps + 1) in text.replace(GAP, " "):
             found = [part for c in found for part in self._long_gaps(c)]
+        if any(len(c) > LONG for c in found):
+            found = [part for c in found for part in (self._cut(c) if len(c) > LONG else [c])]
         return found
 
+    def _cut(self, chunk: str) -> list[str]:
+        """Cut a chunk between characters that are neighbours in no piece, so that no merge can join them."""
+        points = np.frombuffer(chunk.encode("utf-32-le"), np.uint32).astype(np.int64)
+        key = (points[:-1] << 32) | points[1:]
+        at = np.minimum(np.searchsorted(self.inside, key), len(self.inside) - 1)
+        ends = [0, *(np.flatnonzero(self.inside[at] != key) + 1).tolist(), len(chunk)]
+        return [chunk[a:b] for a, b in pairwise(ends)]
+
     def _long_gaps(self, chunk: str) -> list[str]:
         """Cut full pieces of gaps off the front; the last gap may still merge with the word behind it."""
         n = (len(chunk) - len(chunk.lstrip(" ")) - 1) // self.gaps if chunk[0] == " " else 0

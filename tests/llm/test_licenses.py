@@ -303,3 +303,17 @@ def test_every_rule_finds_its_mention(documents):
         match = re.search(f"(?<= )(?:{pattern})(?= )", f" {words} ")
         assert label == own and match and keyword in match[0].split(), (label, pattern, text)
         assert label.lower() in found[i], (label, text, found[i])
+
+
+def test_long_texts_are_scanned_whole(spark):
+    """Mentions across every border of parts, and a text that is nothing but mentions."""
+    mention, gap = "licensed under the mit license", "word " * 37
+    texts = [(gap + mention + " ") * 150, "mit license and " * 60_000, "x " * 3990 + "gnu general public license v3"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in licenses.scan_licenses(docs).collect()}
+    assert rows[0]["n_base"] == 150 and (rows[0]["first_word"], rows[0]["last_word"]) == (40, 149 * 42 + 40)
+    starts = [s["start"] for s in rows[0]["detections"]]
+    assert sorted(starts) == [m.start() + 1 for m in re.finditer(mention, texts[0])]
+    assert rows[1]["n_base"] == len(rows[1]["detections"]) == 60_000
+    assert rows[2]["labels"] == "gpl,gpl-3.0" and len(rows[2]["detections"]) == 1
+    assert max(len(r["pattern"]) for r in licenses.signature_rules()) + 80 < licenses.REACH

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 
 from sentencepiece import SentencePieceProcessor
 
@@ -17,6 +18,7 @@ def test_ids_and_text_equal_the_library(spark, tokenizers):
     library, rng = SentencePieceProcessor(model_file=model), random.Random(1)
     texts = ["".join(rng.choices(PARTS, k=rng.randrange(30))) for _ in range(3000)]
     texts += ["a" * 3000, " " * 60000 + "b", "=-" * 2000, "\n" * 300, "", "word " * 30000]
+    texts += ["".join(rng.choices(letters, k=300_000)) for letters in (string.ascii_letters + string.digits + "+/", string.ascii_lowercase + "é漢")]
     docs = spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id long, text string").selectExpr("*", "1 AS ids")
     rows = {r["doc_id"]: r for r in pe.encode_documents(docs, model).collect()}
     for i, text in enumerate(texts):
