@@ -33,8 +33,8 @@ def round_half_even(c, digits: int) -> Column:
 
 
 def truncate_int(c) -> Column:
-    """Drop the fraction toward zero (60.9 gives 60, -2.7 gives -2)."""
-    return _col(c).cast("int")
+    """Drop the fraction toward zero (60.9 gives 60, -2.7 gives -2); null for what no int can hold."""
+    return _col(c).try_cast("int")
 
 
 def div_half_even(num, den) -> Column:
@@ -54,36 +54,49 @@ def div_half_even(num, den) -> Column:
     return F.when(n < 0, -res).otherwise(res)
 
 
-# Scaled values are summed as two longs: the low SPLIT_BITS bits and the rest.
-# Each partial sum then stays far from overflow (the low part only after about
-# 8.8e12 values in one group), while long sums run at the speed of ``avg``;
-# a decimal sum would be exact too but several times slower.
+# Scaled values are summed as longs: the low SPLIT_BITS bits and the rest.  Each
+# partial sum then stays far from overflow (the low part only after about 8.8e12
+# values in one group), while long sums run at the speed of ``avg``; a decimal
+# sum would be exact too but several times slower.
 SPLIT_BITS = 20
 
+# A value of STEP or more is too large to be scaled into a long.  Its whole
+# multiples of STEP are summed apart, and only the rest is scaled.
+STEP = float(2**43)
+
+# Values from here on, infinite ones among them, have no exact sum.
+LIMIT = 1e25
+
 
 def scaled(c) -> Column:
-    """The value times 10**INPUT_SCALE as an exact long."""
+    """A value below ``STEP`` times 10**INPUT_SCALE as an exact long."""
     return F.rint(_col(c) * F.lit(float(10**INPUT_SCALE))).cast("long")
 
 
 def exact_sum(c) -> Column:
-    """Aggregate: exact sum of the scaled values, as decimal(38,0)."""
-    u = scaled(c)
+    """Aggregate: exact sum of the scaled values, as decimal(38,0); an error for values of ``LIMIT`` or more."""
+    x = _col(c)
+    steps = F.when(F.abs(x) >= STEP, (x / F.lit(STEP)).cast("long"))
+    u = scaled(F.when(F.abs(x) >= STEP, x - steps * F.lit(STEP)).otherwise(x))
     hi = F.sum(F.shiftright(u, SPLIT_BITS)).cast(_INT_TYPE)
     lo = F.sum(u.bitwiseAND(F.lit((1 << SPLIT_BITS) - 1))).cast(_INT_TYPE)
-    return hi * F.lit(1 << SPLIT_BITS) + lo
+    large = F.coalesce(F.sum(steps), F.lit(0)).cast("decimal(18,0)") * F.lit(int(STEP) * 10**INPUT_SCALE).cast("decimal(20,0)")
+    return (hi * F.lit(1 << SPLIT_BITS) + lo + large).cast(_INT_TYPE)
 
 
 def exact_mean(c, digits: int) -> Column:
     """Aggregate: exact decimal mean of the non-null values, half to even.
 
-    Returns null for a group with no non-null value.
+    Returns null for a group with no non-null value.  Values of ``LIMIT`` or
+    more are added as doubles, so an infinite value makes the mean infinite.
     """
     x = _col(c)
     n = F.count(x)
     den = n * F.lit(10 ** (INPUT_SCALE - digits))
-    q = div_half_even(exact_sum(x), den)
-    return F.when(n > 0, q.cast("double") / F.lit(float(10**digits)))
+    beyond = F.sum(F.when(F.abs(x) >= LIMIT, x))
+    total = exact_sum(F.when(F.abs(x) >= LIMIT, F.lit(0.0)).otherwise(x))
+    mean = div_half_even(total, den).cast("double") / F.lit(float(10**digits))
+    return F.when(n > 0, F.when(beyond.isNull(), mean).otherwise(beyond / n + mean))
 
 
 def percent(hits, rows, digits: int = 1, empty=None) -> Column:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from climate_spark.functions import calendar as cal
 from climate_spark.functions.parsing import parse_dayfirst, parse_number, split_csv_line
-from climate_spark.functions.rounding import exact_mean, round_half_even
+from climate_spark.functions.rounding import exact_mean, exact_sum, round_half_even, truncate_int
 
 
 def one(spark, col, values, typ="string"):
@@ -86,3 +87,16 @@ def test_exact_sum_matches_decimal_arithmetic(spark):
     for g in range(5):
         want = sum(Decimal(repr(v)) for i, v in enumerate(vals) if i % 5 == g) * 10**6
         assert got[g] == want
+
+
+def test_means_of_very_large_numbers(spark):
+    """Sums past what a long holds stay exact; an infinite value makes its group's mean infinite."""
+    inf = float("inf")
+    values = {1: [1e13, 22.25, 22.5], 2: [-3e24, 3e24, 7.5], 3: [inf, 1.0], 4: [inf, -inf], 5: [2.0**43, -(2.0**43), 0.5], 6: [1e26, 1e26]}
+    df = spark.createDataFrame([(k, v) for k, own in values.items() for v in own], "k int, v double")
+    got = dict(df.groupBy("k").agg(exact_mean("v", 1)).collect())
+    assert (got[1], got[2], got[3], got[5], got[6]) == (3333333333348.2, 2.5, inf, 0.2, 1e26)
+    assert math.isnan(got[4])
+    total = df.where("k in (1, 5)").groupBy("k").agg(exact_sum("v")).collect()
+    assert {k: int(v) for k, v in total} == {1: 10**19 + 44_750_000, 5: 500_000}
+    assert one(spark, truncate_int, [60.9, -2.7, 3e9, inf, None], "double") == [60, -2, None, None, None]
