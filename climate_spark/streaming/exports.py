@@ -11,6 +11,8 @@ whose newest export fails the header check.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +60,9 @@ def apply_versions(
         )
         current = current.join(done, "room_id", "left").where(newer).drop("done_file", "done_at")
     current = current.persist()
+    if ledger is not None and current.isEmpty():
+        current.unpersist()
+        return
     rows = csv_exports.kept_rows(csv_exports.parsed_lines(current, csv_lines))
     if buckets is None:
         _overwrite(rows, "room_id", f"{table_dir}/readings")
@@ -103,11 +108,12 @@ def incremental_ingest(
 ) -> DataFrame:
     """One run over versions exported up to ``cutoff`` (all when None); returns the table.
 
+    Versions that an earlier run has applied aren't parsed again.
+
     ``buckets`` must stay the same for every run on one table.
     """
     versions = room_files if cutoff is None else room_files.where(F.col("exported_at") <= F.lit(cutoff))
-    key = "all" if cutoff is None else str(cutoff).replace(" ", "T").replace(":", "-")
-    apply_versions(spark, rooms, versions, csv_lines, table_dir, f"cutoff-{key}", buckets)
+    apply_versions(spark, rooms, versions, csv_lines, table_dir, uuid4().hex, buckets)
     return read_readings(spark, table_dir)
 
 

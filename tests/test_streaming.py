@@ -85,6 +85,8 @@ def test_incremental_ingest_with_cutoffs_and_rerun(spark, buckets):
     want = csv_exports.ingest(rooms, files, lines)
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
     assert sorted((r.file_id, r.line_no) for r in out.collect()) == [(11, 2), (11, 3), (20, 2)]
+    # The last run found nothing new and recorded nothing.
+    assert spark.read.parquet(f"{table}/ledger").select("run").distinct().count() == 3
 
 
 def test_summary_stream_resumes_from_its_checkpoint(spark):
