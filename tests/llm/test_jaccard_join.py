@@ -22,6 +22,20 @@ def test_groups_equal_a_comparison_of_all_pairs(documents, monkeypatch, seed, n,
     assert found(similarity_groups(documents(rows), shingle_words=n, percent=percent)) == want
 
 
+@pytest.mark.parametrize("together", [1000, 4])
+def test_every_link_of_a_document_is_counted(documents, monkeypatch, together):
+    monkeypatch.setattr(jaccard_join, "TOGETHER", together)
+    base = [f"b{i}" for i in range(100)]
+    rows = [(i, " ".join([*base[: 4 * i], f"new{i}", *base[4 * i + 1 :]])) for i in range(20)]
+    rows += [(50, " ".join(base[:85])), (51, " ".join(base[15:])), (60, rows[3][1]), (61, rows[3][1].upper()), (70, "alone here"), (71, None)]
+    words = {i: (t or "").lower().split() for i, t in rows}
+    sets = {i: {tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if w else set() for i, w in words.items()}
+    alike = lambda a, b: bool(a) and 100 * len(a & b) >= 80 * len(a | b)
+    want = {i: sum(alike(a, b) for j, b in sets.items() if j != i) for i, a in sets.items()}
+    assert {r["doc_id"]: r["n_links"] for r in similarity_groups(documents(rows)).collect()} == want
+    assert want[0] > 20 and 0 < want[50] < 23
+
+
 def test_a_passage_in_every_text_links_nothing_and_a_hub_links_its_copies(documents):
     passage = " ".join(f"common{i}" for i in range(30))
     apart = [(i, passage + " " + " ".join(f"own{i}x{k}" for k in range(20))) for i in range(40)]
