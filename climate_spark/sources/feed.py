@@ -72,6 +72,15 @@ def clean_readings(feed: DataFrame) -> DataFrame:
     ).select(*CLEAN_COLUMNS)
 
 
+def whole_readings(feed: DataFrame) -> DataFrame:
+    """The rows of ``clean_readings``, for jobs that keep every column: copies are compared once, not once a column."""
+    rest = [c for c in CLEAN_COLUMNS if c not in ("msg_id", "received_at")]
+    row = F.struct(*[_nan_to_null(c) if c in OPTIONAL else F.col(c) for c in rest])
+    return feed.where(is_valid()).groupBy("msg_id").agg(
+        F.min("received_at").alias("received_at"), F.min_by(row, "received_at").alias("row")
+    ).select("msg_id", "received_at", "row.*").select(*CLEAN_COLUMNS)
+
+
 def quarantined_rows(feed: DataFrame) -> DataFrame:
     """Delivered rows that fail validation, with the failed checks flagged."""
     return feed.where(~is_valid()).select(

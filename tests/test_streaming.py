@@ -71,6 +71,18 @@ def test_a_batch_over_many_dates_writes_about_one_file_a_date(spark, tmp_path):
     assert stream_feed.read_clean(spark, str(tmp_path)).count() == 600
 
 
+def test_cleaning_compares_copies_once_for_all_columns(spark):
+    # Made-up device messages; the later copy of message 1 has other values, and its earliest one is invalid.
+    at = dt.datetime(2026, 1, 5, 10, 0)
+    d = dt.timedelta
+    rows = [(1, 7, "d1", at, at, None, 50.0, 1.0, 1.0, 1.0, 90), (1, 7, "d2", at, at + d(seconds=1), 20.0, 50.0, None, float("nan"), 1.0, 90),
+            (1, 7, "d3", at + d(days=1), at + d(seconds=2), 21.0, 51.0, 2.0, 2.0, 2.0, 90), *[r for b in _feed_rows() for r in b if r[0] > 1]]
+    got, want = (f(spark.createDataFrame(rows, SCHEMA)) for f in (feed.whole_readings, feed.clean_readings))
+    assert got.schema.names == want.schema.names
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("min_by(") == 1
+
+
 def test_files_of_the_clean_table_do_not_grow_with_its_dates(spark, tmp_path):
     # Made-up device messages, one on each of 60 dates.
     times = [dt.datetime(2026, 1, 1) + dt.timedelta(days=i) for i in range(60)]
