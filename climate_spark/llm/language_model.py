@@ -63,13 +63,35 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
+def _squeezed(data: bytes) -> bytes:
+    """The bytes compressed, behind their length.  Texts and small numbers take far less disk so than by Spark's own compression."""
+    return len(data).to_bytes(8, "little") + (pa.compress(data, codec="zstd", asbytes=True) if data else b"")
+
+
+def _restored(data: bytes) -> bytes:
+    size = int.from_bytes(data[:8], "little")
+    return pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b""
+
+
+def _squeeze_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column("text").fill_null("")
+        texts = pa.array([_squeezed(x.as_buffer().to_pybytes()) for x in texts], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+
+def _texts(table: pa.Table) -> pa.Array:
+    """The whole texts of a block."""
+    return pa.array([_restored(x) for x in table.column("text").to_pylist()], pa.binary()).view(pa.string())
+
+
 def _packed(values: np.ndarray) -> bytes:
-    """The first byte of every value, then the second of each and so on, which Spark compresses far better."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """The first byte of every value, then the second of each and so on, which compresses far better."""
+    return _squeezed(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(data.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+    return np.frombuffer(_restored(data.as_py()), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
@@ -89,7 +111,7 @@ class _Grams:
     """
 
     def __init__(self, table: pa.Table):
-        token, self.begin = _tokens(table.column("text").combine_chunks())
+        token, self.begin = _tokens(_texts(table))
         texts_trained = table.column("trained").to_numpy()
         trained = np.repeat(texts_trained, np.diff(self.begin))
         self.word, word_of = np.unique(token, return_inverse=True)
@@ -236,6 +258,7 @@ def score_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     shards = size // SHARD_BYTES + 1
 
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(size // BLOCK_BYTES + 1)))
+    blocks = blocks.mapInArrow(_squeeze_texts, f"id {kind}, text binary, trained boolean, block long")
     binary = lambda names: ", ".join(["block long, shard long", *(f"{x} binary" for x in names)])
     asked = blocks.groupBy("block").applyInArrow(_ask(shards), binary(ASKED))
     answers = asked.groupBy("shard").applyInArrow(_answer(n or 0), binary(ANSWERED))

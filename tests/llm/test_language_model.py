@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from climate_spark.llm import language_model as lm
 from climate_spark.llm.ngram_trie import EliasFano
@@ -63,6 +64,16 @@ def test_scores_equal_the_formula(spark, monkeypatch):
         assert abs(r["score"] - sum(math.log10(model(*x)) for x in zip(["", ""] + own, [""] + own, own))) < 2e-4 * len(own)
 
 
+def test_shuffled_texts_and_counts_are_compressed_without_loss():
+    texts = ["the cat sat on the mat " * 50, None, "", "é\x00"]
+    sent = pa.Table.from_batches(lm._squeeze_texts(iter([pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])])))
+    assert sent.nbytes < 200
+    assert lm._texts(sent).to_pylist() == [t or "" for t in texts]
+    counts = np.array([1, 1, 2, 1, 3] * 2000, np.uint32)
+    assert len(lm._packed(counts)) < 1000
+    assert (lm._unpacked(pa.scalar(lm._packed(counts)), np.uint32) == counts).all()
+
+
 def test_an_empty_table_and_one_without_training_texts(documents):
     assert lm.score_texts(documents([]).selectExpr("*", "true AS trained")).count() == 0
     assert [r["score"] for r in lm.score_texts(documents([(1, "a b")]).selectExpr("*", "false AS trained")).collect()] == [0.0]
