@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from test_near_duplicates import all_pairs, made_up
 
 from climate_spark.llm import jaccard_join
 from climate_spark.llm.jaccard_join import prefix_length, similarity_groups
+from climate_spark.llm.staging import Staging, settings
 
 
 def found(df):
@@ -61,3 +65,36 @@ def test_prefixes_grow_where_more_matches_save_comparisons():
     assert length == 20 + required and required > 1
     rare_first = np.concatenate([np.full(21, 2), np.full(79, 10_000)])
     assert prefix_length(rare_first, 100, 80) == (21, 1)
+
+
+def test_texts_without_a_partner_are_left_out_before_the_shuffle(spark, documents, monkeypatch, tmp_path):
+    rows = [(i, t) for i, t in made_up(8) if i is not None]
+    documents(rows).write.parquet(f"{tmp_path}/documents")
+    plans, keep = [], Staging.keep
+    monkeypatch.setattr(Staging, "keep", lambda self, df: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), keep(self, df))[1])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        got = found(similarity_groups(spark.read.parquet(f"{tmp_path}/documents")))
+    assert got == {i: v[:2] for i, v in all_pairs(rows, 5, 80).items()}
+    assert any("might_contain" in p and "text#" in p for p in plans)
+
+
+def test_a_passage_of_many_texts_is_sent_once_by_those_read_together():
+    passage = " ".join(f"common{i}" for i in range(60))
+    texts = [f"{passage} own{i} end{i}" for i in range(40)]
+    batch = pa.RecordBatch.from_pydict({"id": [*range(40), 40, None], "text": [*texts, texts[0].upper(), "a b c d e f"]})
+    (out,) = jaccard_join._starts(5, 80)(iter([batch]))
+    tokens = out.column("tokens").to_pylist()
+    sent = [t & -2 for own in tokens for t in own]
+    assert len(sent) == len(set(sent)) and min(out.column("known").to_pylist()[:40]) > 5
+    assert tokens[40] == tokens[41] == []
+
+
+def test_shuffle_files_go_once_a_table_is_written(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in map(str, spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(manager.getAllFiles())) if "shuffle_" in f}
+    before = files()
+    Staging(spark, "shuffles").keep(spark.range(1000).repartition(7, "id"))
+    until = time.time() + 10
+    while files() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not files() - before
